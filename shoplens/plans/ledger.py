@@ -306,3 +306,40 @@ def ledger_lines(tables, bands: DataFrame | None = None, categorized_only: bool
 def purchase_ledger(tables, bands: DataFrame | None = None) -> DataFrame:
     """The 27-column purchase ledger, in its fixed column order."""
     return ledger_lines(tables, bands).select(*LEDGER_COLUMNS)
+
+
+# ---------------------------------------------------------------- price history and segments
+
+
+def product_key_price_ranges(lines: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product key: lines, priced lines, lowest and highest price, distinct prices."""
+    from shoplens.operators.pricing import distinct_prices_per_key
+
+    tx = lines_with_transaction(lines, purchases)
+    keys = item_keys(products, product_key("item_url", "item_name"))
+    per_key = (
+        item_price_stats(tx)
+        .join(keys, "item_id", "left")
+        .groupBy("product_key")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("priced_lines").alias("priced_lines"),
+            F.min("min_unit_price").alias("min_unit_price"),
+            F.max("max_unit_price").alias("max_unit_price"),
+        )
+    )
+    distinct = distinct_prices_per_key(tx, keys).withColumnRenamed("product_key", "_dp_key")
+    return per_key.join(distinct, F.col("product_key").eqNullSafe(F.col("_dp_key")), "left").select(
+        "product_key",
+        "lines",
+        "priced_lines",
+        "min_unit_price",
+        "max_unit_price",
+        F.coalesce("distinct_prices", F.lit(0)).cast("bigint").alias("distinct_prices"),
+    )
+
+
+def buyer_segments(buyers: DataFrame, state_regions: DataFrame, bands: DataFrame | None = None) -> DataFrame:
+    """Buyer counts per gender, recomputed age band and region (NULLs are groups)."""
+    dim = buyer_dimension(buyers, state_regions, bands)
+    return dim.groupBy("gender_name", "age_category", "region_name").agg(F.count(F.lit(1)).alias("buyers"))
