@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import re
+
 from shoplens.operators.hierarchy import full_paths
-from shoplens.plans import activity, catalog, checks, ledger, orders, reports
-from shoplens.sources.snapshots import publish
+from shoplens.plans import activity, catalog, checks, ledger, orders, reports, search
+from shoplens.sources import snapshots
 from shoplens.sources.tables import SourceTables
 
 
@@ -20,6 +22,23 @@ def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(spark, source_dir)
 
 
+def table_name(source_dir: str, name: str) -> str:
+    """Stored-table name of model ``name`` built from ``source_dir``.
+
+    Tables are grouped by the source folder's name, so models built from
+    different sources never read each other's tables.
+    """
+    base = re.sub(r"[^A-Za-z0-9_.-]", "_", source_dir.rstrip("/").rsplit("/", 1)[-1]) or "default"
+    return f"{base}/{name}"
+
+
+def _publisher(source_dir: str):
+    def publish(df: DataFrame, name: str) -> DataFrame:
+        return snapshots.publish(df, table_name(source_dir, name))
+
+    return publish
+
+
 def _ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.purchase_ledger(_tables(spark, source_dir))
 
@@ -30,6 +49,7 @@ def _ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 def purchase_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the ledger, replace the stored ledger table, and test the written table."""
     t = _tables(spark, source_dir)
+    publish = _publisher(source_dir)
     written = publish(ledger.purchase_ledger(t), "purchase_ledger")
     publish(reports.ledger_data_tests(written, t.purchase_lines), "ledger_data_tests")
     return written
@@ -38,6 +58,7 @@ def purchase_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 def ledger_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the ledger, then run the five data tests on the written table."""
     t = _tables(spark, source_dir)
+    publish = _publisher(source_dir)
     written = publish(ledger.purchase_ledger(t), "purchase_ledger")
     return publish(reports.ledger_data_tests(written, t.purchase_lines), "ledger_data_tests")
 
@@ -162,13 +183,14 @@ def approx_hot_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_with_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrich orders with customers and store the result for the monthly roll-up."""
     t = _tables(spark, source_dir)
-    return publish(orders.orders_with_customers(t.shop_orders, t.shop_customers), "orders_with_customers")
+    enriched = orders.orders_with_customers(t.shop_orders, t.shop_customers)
+    return _publisher(source_dir)(enriched, "orders_with_customers")
 
 
 def monthly_order_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly ordered quantity, computed from the stored enriched orders table."""
     enriched = orders_with_customers(spark, source_dir)
-    return publish(orders.monthly_order_sales(enriched), "monthly_order_sales")
+    return _publisher(source_dir)(orders.monthly_order_sales(enriched), "monthly_order_sales")
 
 
 def monthly_sales_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,7 +212,8 @@ def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_item_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconcile listing names by URL and replace the stored table."""
-    return publish(catalog.latest_item_names(_tables(spark, source_dir).products), "latest_item_names")
+    renamed = catalog.latest_item_names(_tables(spark, source_dir).products)
+    return _publisher(source_dir)(renamed, "latest_item_names")
 
 
 def latest_name_per_url(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -261,3 +284,46 @@ def duplicate_purchase_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def buyer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return ledger.buyer_segments(t.buyers, t.state_regions)
+
+
+# ---------------------------------------------------------------- search
+
+
+def caption_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return search.caption_chunks(_tables(spark, source_dir).product_captions)
+
+
+def embed_caption_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embed every caption chunk and store the vector table that search scans."""
+    vectors = search.embed_caption_chunks(_tables(spark, source_dir).product_captions)
+    return _publisher(source_dir)(vectors, "embedded_items")
+
+
+def embed_questions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return search.embed_questions(_tables(spark, source_dir).shopper_questions)
+
+
+def _hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    stored = embed_caption_chunks(spark, source_dir)
+    return search.retrieve_items(search.embed_questions(t.shopper_questions), stored, t.product_captions)
+
+
+def retrieve_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the chunk vectors, then score every question against the stored table."""
+    return _hits(spark, source_dir)
+
+
+def answer_questions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retrieve, prompt and complete every question; store the answers."""
+    t = _tables(spark, source_dir)
+    answers = search.answer_questions(t.shopper_questions, _hits(spark, source_dir))
+    return _publisher(source_dir)(answers, "answers")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return search.nearest_vectors(_tables(spark, source_dir).embeddings)
+
+
+def approx_nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return search.approx_nearest_vectors(_tables(spark, source_dir).embeddings)
