@@ -119,7 +119,7 @@ def product_category_levels(products: DataFrame, categories: DataFrame) -> DataF
 
 def store_dimension(stores: DataFrame, ec_sites: DataFrame) -> DataFrame:
     """store_id, store_name and the marketplace name of every store."""
-    sites = broadcast_if_small(ec_sites.select(F.col("ec_site_id").alias("_site_id"), "ec_site_name"))
+    sites = ec_sites.select(F.col("ec_site_id").alias("_site_id"), "ec_site_name")
     return stores.join(sites, F.col("ec_site_id") == F.col("_site_id"), "left").select(
         "store_id", "store_name", "ec_site_name"
     )
@@ -128,11 +128,13 @@ def store_dimension(stores: DataFrame, ec_sites: DataFrame) -> DataFrame:
 def item_dimension(products: DataFrame, stores: DataFrame, ec_sites: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per listing with everything the ledger needs from the catalogue.
 
-    Stores and category levels are joined at catalogue grain, each broadcast
-    only after a row-count check.
+    Stores and category levels are joined at catalogue grain. Spark plans the
+    store join from the stores table's file size (broadcast below its
+    threshold, a shuffle join above). The category levels come from
+    self-joins whose size Spark cannot estimate, so they are broadcast only
+    after counting the category table.
     """
     st = store_dimension(stores, ec_sites).withColumnRenamed("store_id", "_st_id")
-    st = broadcast_if_small(st, measured=stores)
     levels = category_levels(categories).withColumnRenamed("category_id", "_cat_id")
     levels = broadcast_if_small(levels, measured=categories)
     return (
@@ -164,8 +166,7 @@ def buyer_age_bands(buyers: DataFrame, bands: DataFrame | None = None) -> DataFr
 
 def buyer_regions(buyers: DataFrame, state_regions: DataFrame) -> DataFrame:
     """Region of every buyer by its trimmed state name."""
-    regions = broadcast_if_small(state_regions)
-    return region_lookup(buyers.select("user_id", "state_name"), regions).select("user_id", "region_name")
+    return region_lookup(buyers.select("user_id", "state_name"), state_regions).select("user_id", "region_name")
 
 
 def buyer_dimension(buyers: DataFrame, state_regions: DataFrame, bands: DataFrame | None = None) -> DataFrame:
@@ -181,7 +182,7 @@ def buyer_dimension(buyers: DataFrame, state_regions: DataFrame, bands: DataFram
         "occupation_name",
         *buyer_age_columns("age"),
     )
-    return region_lookup(age_band_join(b, bands), broadcast_if_small(state_regions)).drop("age_value")
+    return region_lookup(age_band_join(b, bands), state_regions).drop("age_value")
 
 
 # ---------------------------------------------------------------- lines
@@ -243,7 +244,9 @@ def ledger_lines(tables, bands: DataFrame | None = None, categorized_only: bool
     keys = item_keys(tables.products, product_key("item_url", "item_name"))
     stats = item_price_stats(lines_with_transaction(tables.purchase_lines, tables.purchases))
     key_max = max_price_per_key(stats, keys)
-    null_max = null_group_max(key_max)
+    # Lines of unknown listings never carry a top-level category, so only the
+    # uncategorized view needs the NULL-key group's maximum for them.
+    null_max = F.lit(None) if categorized_only else null_group_max(key_max)
     km = key_max.select(F.col("product_key").alias("_km_key"), "max_unit_price")
     items = (
         items.join(km, F.col("product_key").eqNullSafe(F.col("_km_key")), "left")
