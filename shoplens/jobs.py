@@ -327,3 +327,13 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return search.approx_nearest_vectors(_tables(spark, source_dir).embeddings)
+
+
+# ---------------------------------------------------------------- incremental and streaming
+
+
+def ledger_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the stored ledger from the current inputs (full build on the first run)."""
+    from shoplens.plans.incremental import refresh_ledger
+
+    return refresh_ledger(_tables(spark, source_dir), table_name(source_dir, "ledger_refresh")).ledger

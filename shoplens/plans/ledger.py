@@ -234,16 +234,30 @@ def line_discount_amounts(lines: DataFrame, purchases: DataFrame, products: Data
 # ---------------------------------------------------------------- ledger
 
 
-def ledger_lines(tables, bands: DataFrame | None = None, categorized_only: bool = True) -> DataFrame:
+def product_key_maxima(tables) -> DataFrame:
+    """product_key (NULL is one group), max_unit_price and lines over every line with a transaction."""
+    keys = item_keys(tables.products, product_key("item_url", "item_name"))
+    stats = item_price_stats(lines_with_transaction(tables.purchase_lines, tables.purchases))
+    return max_price_per_key(stats, keys)
+
+
+def ledger_lines(
+    tables,
+    bands: DataFrame | None = None,
+    categorized_only: bool = True,
+    key_max: DataFrame | None = None,
+    lines: DataFrame | None = None,
+) -> DataFrame:
     """Ledger rows plus helper keys (item_id, category_id, user_id, product_key).
 
     ``tables`` offers the raw tables as attributes (see
-    :class:`shoplens.sources.tables.SourceTables`).
+    :class:`shoplens.sources.tables.SourceTables`). ``key_max`` supplies the
+    reference price per product key when it is already known (default:
+    computed over all lines); ``lines`` restricts which purchase lines are
+    enriched (default: all of them), without changing the reference prices.
     """
     items = item_dimension(tables.products, tables.stores, tables.ec_sites, tables.categories)
-    keys = item_keys(tables.products, product_key("item_url", "item_name"))
-    stats = item_price_stats(lines_with_transaction(tables.purchase_lines, tables.purchases))
-    key_max = max_price_per_key(stats, keys)
+    key_max = key_max if key_max is not None else product_key_maxima(tables)
     # Lines of unknown listings never carry a top-level category, so only the
     # uncategorized view needs the NULL-key group's maximum for them.
     null_max = F.lit(None) if categorized_only else null_group_max(key_max)
@@ -259,7 +273,7 @@ def ledger_lines(tables, bands: DataFrame | None = None, categorized_only: bool
     buyers = buyer_dimension(tables.buyers, tables.state_regions, bands).withColumnRenamed("user_id", "user_id_hash")
     purchases = tables.purchases.join(buyers, F.col("user_id") == F.col("user_id_hash"), "left")
 
-    lines = tables.purchase_lines.select(
+    lines = (lines if lines is not None else tables.purchase_lines).select(
         "purchase_item_id",
         "purchase_id",
         "item_id",

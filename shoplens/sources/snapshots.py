@@ -102,3 +102,30 @@ def read_published(spark: SparkSession, name: str, root: str | None = None) -> D
     """The current version of a published table, or None."""
     path = current_path(spark, name, root)
     return spark.read.parquet(path) if path else None
+
+
+def publish_set(frames: dict[str, DataFrame], name: str, root: str | None = None) -> dict[str, DataFrame]:
+    """Write several frames as one version of ``name``, made current together.
+
+    Each frame goes to ``<version>/<part>``; the single manifest entry is
+    appended only after every part has been written, so readers see either
+    the previous set or the new one, never a mix.
+    """
+    first = next(iter(frames.values()))
+    spark = first.sparkSession
+    base = output_root(spark, root)
+    version = new_version()
+    path = f"{base}/{name}/v-{version}"
+    for part, df in frames.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{part}")
+    entry = spark.createDataFrame([(name, version, path, _dt.datetime.now(_dt.timezone.utc))], _MANIFEST_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{base}/_manifest")
+    return {part: spark.read.parquet(f"{path}/{part}") for part in frames}
+
+
+def read_published_set(spark: SparkSession, name: str, parts: list[str], root: str | None = None) -> dict[str, DataFrame] | None:
+    """The current version of a set written by :func:`publish_set`, or None."""
+    path = current_path(spark, name, root)
+    if not path:
+        return None
+    return {part: spark.read.parquet(f"{path}/{part}") for part in parts}
