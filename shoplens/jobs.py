@@ -337,3 +337,69 @@ def ledger_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFram
     from shoplens.plans.incremental import refresh_ledger
 
     return refresh_ledger(_tables(spark, source_dir), table_name(source_dir, "ledger_refresh")).ledger
+
+
+def _work_dir(spark: SparkSession, source_dir: str, name: str) -> str:
+    return f"{snapshots.output_root(spark)}/{table_name(source_dir, name)}"
+
+
+def ledger_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read lines and purchases as streams until caught up; return the stored ledger."""
+    from shoplens.streaming.ledger_stream import run_ledger_stream, table_stream
+
+    name = table_name(source_dir, "ledger_stream")
+    query = run_ledger_stream(
+        table_stream(spark, source_dir, "purchase_lines"),
+        table_stream(spark, source_dir, "purchases"),
+        _tables(spark, source_dir),
+        _work_dir(spark, source_dir, "ledger_stream_work"),
+        name,
+    )
+    query.awaitTermination()
+    return snapshots.read_published_set(spark, name, ["ledger"])["ledger"]
+
+
+def monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly totals kept current from the line and purchase streams."""
+    from shoplens.streaming.ledger_stream import table_stream
+    from shoplens.streaming.monthly_sales_stream import run_monthly_sales_stream
+
+    monthly = table_name(source_dir, "monthly_sales_stream")
+    query = run_monthly_sales_stream(
+        table_stream(spark, source_dir, "purchase_lines"),
+        table_stream(spark, source_dir, "purchases"),
+        _tables(spark, source_dir),
+        _work_dir(spark, source_dir, "monthly_sales_stream_work"),
+        table_name(source_dir, "monthly_sales_stream_ledger"),
+        monthly,
+    )
+    query.awaitTermination()
+    return snapshots.read_published(spark, monthly)
+
+
+def answer_questions_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answer questions read as a stream, each query_id once; return all answers."""
+    from shoplens.streaming.answer_stream import read_answers, run_answer_stream
+    from shoplens.streaming.ledger_stream import table_stream
+
+    t = _tables(spark, source_dir)
+    vectors = embed_caption_chunks(spark, source_dir)
+    work = _work_dir(spark, source_dir, "answer_stream_work")
+    query = run_answer_stream(table_stream(spark, source_dir, "shopper_questions"), lambda: vectors, t.product_captions, work)
+    query.awaitTermination()
+    return read_answers(spark, work)
+
+
+def embed_captions_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored chunk vectors up to date, embedding only new or changed chunks."""
+    from shoplens.plans.incremental import refresh_chunk_vectors
+
+    captions = _tables(spark, source_dir).product_captions
+    return refresh_chunk_vectors(captions, table_name(source_dir, "embedded_items_incremental")).vectors
+
+
+def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store every model in dependency order; one summary row per stored table."""
+    from shoplens.plans.build import build_all
+
+    return build_all(_tables(spark, source_dir), lambda name: table_name(source_dir, name))
