@@ -53,3 +53,18 @@ def load_lookup_csv(spark: SparkSession, path: str, schema: T.StructType, strict
     df = reader.csv(path)
     # A blank line parses as a row of NULLs; drop only rows with no value at all.
     return df.where(F.coalesce(*[F.col(c).cast("string") for c in schema.fieldNames()]).isNotNull())
+
+
+def age_bands_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Age bands from a CSV with header ``age_lower_limit,age_upper_limit,gene``.
+
+    The limits are read as text and cast strictly: a limit that is not a
+    number fails the job (ANSI cast) rather than silently dropping a band.
+    """
+    raw_schema = T.StructType([T.StructField(n, T.StringType()) for n in AGE_BAND_SCHEMA.fieldNames()])
+    raw = load_lookup_csv(spark, path, raw_schema)
+    return raw.select(
+        F.trim("age_lower_limit").cast("decimal(38,0)").alias("age_lower_limit"),
+        F.trim("age_upper_limit").cast("decimal(38,0)").alias("age_upper_limit"),
+        "gene",
+    )
