@@ -1,6 +1,6 @@
 """Price history per product key and the discounts inferred from it.
 
-The reference price of a line is the highest unit price paid for the same
+The peak price of a line is the highest unit price paid for the same
 product key over every line that has a transaction. Instead of a window
 partitioned by product key (one hot product would put a large share of all
 lines into a single task), the maximum is built bottom-up: a partial
@@ -55,7 +55,7 @@ def max_price_per_key(item_stats: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def item_reference_prices(keys: DataFrame, key_max: DataFrame) -> DataFrame:
+def item_peak_prices(keys: DataFrame, key_max: DataFrame) -> DataFrame:
     """Every listing with the maximum of its product key (catalogue grain).
 
     Listings with a NULL key get the NULL group's maximum (null-safe join).

@@ -11,14 +11,16 @@ Order:
    written enriched orders), then the source checks;
 4. chunk vectors are written, then questions are answered against them.
 
-Each table is replaced as a whole version (see
-:mod:`shoplens.sources.snapshots`). The result lists every written table with
-its row count.
+Models within a step do not depend on each other and run as concurrent Spark
+jobs from a small thread pool, so the cluster works on several at once. Each
+table is replaced as a whole version (see :mod:`shoplens.sources.snapshots`).
+The result lists every written table with its row count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -37,57 +39,71 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def build_all(tables, name: Callable[[str], str] = lambda n: n) -> DataFrame:
+def build_all(tables, name: Callable[[str], str] = lambda n: n, threads: int = 4) -> DataFrame:
+    """Build every model; models of one step run as up to ``threads`` concurrent Spark jobs."""
     spark = tables.spark
-    written: list[tuple[str, DataFrame]] = []
+    written: dict[str, DataFrame] = {}
 
-    def put(model: str, df: DataFrame) -> DataFrame:
-        out = snapshots.publish(df, name(model))
-        written.append((model, out))
+    def put(model: str, make: Callable[[], DataFrame]) -> DataFrame:
+        out = snapshots.publish(make(), name(model))
+        written[model] = out
         return out
 
-    wide = put("ledger_wide", ledger.ledger_lines(tables))
-    led = put("purchase_ledger", wide.select(*ledger.LEDGER_COLUMNS))
-    put("ledger_data_tests", reports.ledger_data_tests(led, tables.purchase_lines))
-    put("ledger_duplicate_ids", reports.ledger_duplicate_ids(led))
-    for model, fn in [
-        ("monthly_ledger_sales", reports.monthly_ledger_sales),
-        ("category_sales", reports.category_sales),
-        ("region_age_sales", reports.region_age_sales),
-        ("site_store_sales", reports.site_store_sales),
-        ("discount_share_by_category", reports.discount_share_by_category),
-        ("discount_signal_agreement", reports.discount_signal_agreement),
-        ("top_discounted_product_keys", reports.top_discounted_product_keys),
-        ("top_products_per_category", reports.top_products_per_category),
-        ("buyer_purchase_summary", reports.buyer_purchase_summary),
-    ]:
-        put(model, fn(led))
-    put("discount_keyword_hits", reports.discount_keyword_hits(tables.products, led))
-    put("category_subtree_sales", reports.category_subtree_sales(wide, tables.categories))
-
-    put("latest_item_names", catalog.latest_item_names(tables.products))
-    put("renamed_product_pages", catalog.renamed_product_pages(tables.products))
-    put("product_identity_groups", catalog.product_identity_groups(tables.products))
-    put("category_full_paths", full_paths(tables.categories))
-
-    enriched = put("orders_with_customers", orders.orders_with_customers(tables.shop_orders, tables.shop_customers))
-    put("monthly_order_sales", orders.monthly_order_sales(enriched))
-    put("monthly_sales_by_location", orders.monthly_sales_by_location(enriched))
-    put("shop_monthly_orders", orders.shop_monthly_orders(tables.shop_orders))
-    put("customer_order_summary", orders.customer_order_summary(tables.shop_orders, tables.shop_customers))
-    put("monthly_active_buyers", activity.monthly_active_buyers(tables.purchases))
-    put("monthly_email_counts", activity.monthly_email_counts(tables.purchases))
-
-    put("source_key_profile", checks.source_key_profile(tables))
-    put("source_relationship_orphans", checks.source_relationship_orphans(tables))
-    put("category_tree_anomalies", checks.category_tree_anomalies(tables.categories))
-
-    vectors = put("embedded_items", search.embed_caption_chunks(tables.product_captions))
-    hits = search.retrieve_items(search.embed_questions(tables.shopper_questions), vectors, tables.product_captions)
-    put("answers", search.answer_questions(tables.shopper_questions, hits))
-
+    def run_step(models: list[tuple[str, Callable[[], DataFrame]]]) -> None:
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for future in [pool.submit(put, m, make) for m, make in models]:
+                future.result()
+
+    wide = put("ledger_wide", lambda: ledger.ledger_lines(tables))
+    led = put("purchase_ledger", lambda: wide.select(*ledger.LEDGER_COLUMNS))
+    enriched_orders = orders.orders_with_customers(tables.shop_orders, tables.shop_customers)
+    run_step(
+        [
+            ("ledger_data_tests", lambda: reports.ledger_data_tests(led, tables.purchase_lines)),
+            ("ledger_duplicate_ids", lambda: reports.ledger_duplicate_ids(led)),
+            ("monthly_ledger_sales", lambda: reports.monthly_ledger_sales(led)),
+            ("category_sales", lambda: reports.category_sales(led)),
+            ("region_age_sales", lambda: reports.region_age_sales(led)),
+            ("site_store_sales", lambda: reports.site_store_sales(led)),
+            ("discount_share_by_category", lambda: reports.discount_share_by_category(led)),
+            ("discount_signal_agreement", lambda: reports.discount_signal_agreement(led)),
+            ("top_discounted_product_keys", lambda: reports.top_discounted_product_keys(led)),
+            ("top_products_per_category", lambda: reports.top_products_per_category(led)),
+            ("buyer_purchase_summary", lambda: reports.buyer_purchase_summary(led)),
+            ("discount_keyword_hits", lambda: reports.discount_keyword_hits(tables.products, led)),
+            ("category_subtree_sales", lambda: reports.category_subtree_sales(wide, tables.categories)),
+            ("latest_item_names", lambda: catalog.latest_item_names(tables.products)),
+            ("renamed_product_pages", lambda: catalog.renamed_product_pages(tables.products)),
+            ("product_identity_groups", lambda: catalog.product_identity_groups(tables.products)),
+            ("category_full_paths", lambda: full_paths(tables.categories)),
+            ("orders_with_customers", lambda: enriched_orders),
+            ("shop_monthly_orders", lambda: orders.shop_monthly_orders(tables.shop_orders)),
+            ("customer_order_summary", lambda: orders.customer_order_summary(tables.shop_orders, tables.shop_customers)),
+            ("monthly_active_buyers", lambda: activity.monthly_active_buyers(tables.purchases)),
+            ("monthly_email_counts", lambda: activity.monthly_email_counts(tables.purchases)),
+            ("source_key_profile", lambda: checks.source_key_profile(tables)),
+            ("source_relationship_orphans", lambda: checks.source_relationship_orphans(tables)),
+            ("category_tree_anomalies", lambda: checks.category_tree_anomalies(tables.categories)),
+            ("embedded_items", lambda: search.embed_caption_chunks(tables.product_captions)),
+        ]
+    )
+    stored_orders = written["orders_with_customers"]
+    vectors = written["embedded_items"]
+    run_step(
+        [
+            ("monthly_order_sales", lambda: orders.monthly_order_sales(stored_orders)),
+            ("monthly_sales_by_location", lambda: orders.monthly_sales_by_location(stored_orders)),
+            (
+                "answers",
+                lambda: search.answer_questions(
+                    tables.shopper_questions,
+                    search.retrieve_items(search.embed_questions(tables.shopper_questions), vectors, tables.product_captions),
+                ),
+            ),
+        ]
+    )
     summary = [
         (step, model, df.count(), snapshots.current_path(spark, name(model)))
-        for step, (model, df) in enumerate(written, start=1)
+        for step, (model, df) in enumerate(written.items(), start=1)
     ]
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

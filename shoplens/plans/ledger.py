@@ -12,7 +12,7 @@ Plan shape (see ``purchase_ledger``):
   tables join at this grain, never at line grain.
 * purchases join buyers at purchase grain;
 * lines join purchases (inner: lines without a transaction drop out);
-* reference prices come from a partial aggregate per item rolled up to product
+* peak prices come from a partial aggregate per item rolled up to product
   keys (:mod:`shoplens.operators.pricing`), joined to listings;
 * lines join the listing dimension once. The category filter sits above that
   join, so Catalyst turns it into an inner join and filters the dimension.
@@ -41,7 +41,7 @@ from shoplens.operators.lookups import age_band_join, buyer_age_columns, region_
 from shoplens.operators.pricing import (
     item_keys,
     item_price_stats,
-    item_reference_prices,
+    item_peak_prices,
     lines_with_transaction,
     max_price_per_key,
     null_group_max,
@@ -207,16 +207,16 @@ def max_price_per_product_key(lines: DataFrame, purchases: DataFrame, products:
     return max_price_per_key(stats, keys).select("product_key", "max_unit_price", "lines")
 
 
-def _reference_prices(lines: DataFrame, purchases: DataFrame, keys: DataFrame) -> tuple[DataFrame, F.Column]:
+def _peak_prices(lines: DataFrame, purchases: DataFrame, keys: DataFrame) -> tuple[DataFrame, F.Column]:
     stats = item_price_stats(lines_with_transaction(lines, purchases))
     key_max = max_price_per_key(stats, keys)
-    return item_reference_prices(keys, key_max), null_group_max(key_max)
+    return item_peak_prices(keys, key_max), null_group_max(key_max)
 
 
 def line_discount_amounts(lines: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Discount of every line with a transaction against its product's highest price."""
     keys = item_keys(products, product_key("item_url", "item_name"))
-    ref, null_max = _reference_prices(lines, purchases, keys)
+    ref, null_max = _peak_prices(lines, purchases, keys)
     ref = ref.select(F.col("item_id").alias("_ref_item"), "product_key", "max_unit_price", F.lit(True).alias("_known"))
     tx = lines_with_transaction(lines, purchases)
     joined = tx.join(ref, F.col("item_id") == F.col("_ref_item"), "left")
@@ -252,9 +252,9 @@ def ledger_lines(
 
     ``tables`` offers the raw tables as attributes (see
     :class:`shoplens.sources.tables.SourceTables`). ``key_max`` supplies the
-    reference price per product key when it is already known (default:
+    peak price per product key when it is already known (default:
     computed over all lines); ``lines`` restricts which purchase lines are
-    enriched (default: all of them), without changing the reference prices.
+    enriched (default: all of them), without changing the peak prices.
     """
     items = item_dimension(tables.products, tables.stores, tables.ec_sites, tables.categories)
     key_max = key_max if key_max is not None else product_key_maxima(tables)

@@ -1,8 +1,9 @@
 """Publishing model outputs as tables that are replaced whole, atomically.
 
 A model run writes its rows to a new version folder ``<root>/<name>/v-<id>``.
-Only after that write has committed does it append one row (name, version,
-path) to the small manifest table ``<root>/_manifest``. Readers take the newest
+Only after that write has committed does it add one row (name, version, path)
+to the small manifest table ``<root>/_manifest``, as its own entry folder, so
+concurrent publishers never share a commit folder. Readers take the newest
 manifest entry. A run that stops half way therefore leaves the previous
 version current and complete; rerunning writes a fresh version. Old versions
 stay readable by path and are left to the storage's retention policy.
@@ -75,18 +76,20 @@ def publish(df: DataFrame, name: str, root: str | None = None, partition_by: lis
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    entry = spark.createDataFrame(
-        [(name, version, path, _dt.datetime.now(_dt.timezone.utc))], _MANIFEST_SCHEMA
-    )
-    entry.coalesce(1).write.mode("append").parquet(f"{base}/_manifest")
+    _record(spark, base, name, version, path)
     return spark.read.parquet(path)
 
 
+def _record(spark: SparkSession, base: str, name: str, version: str, path: str) -> None:
+    entry = spark.createDataFrame([(name, version, path, _dt.datetime.now(_dt.timezone.utc))], _MANIFEST_SCHEMA)
+    entry.coalesce(1).write.mode("errorifexists").parquet(f"{base}/_manifest/entry-{version}")
+
+
 def current_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:
     """Path of the current version of ``name``, or None if it was never published."""
     base = output_root(spark, root)
     try:
-        manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{base}/_manifest")
+        manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{base}/_manifest/entry-*")
         row = (
             manifest.where(F.col("table_name") == name)
             .orderBy(F.col("version").desc())
@@ -118,8 +121,7 @@ def publish_set(frames: dict[str, DataFrame], name: str, root: str | None = None
     path = f"{base}/{name}/v-{version}"
     for part, df in frames.items():
         df.write.mode("errorifexists").parquet(f"{path}/{part}")
-    entry = spark.createDataFrame([(name, version, path, _dt.datetime.now(_dt.timezone.utc))], _MANIFEST_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{base}/_manifest")
+    _record(spark, base, name, version, path)
     return {part: spark.read.parquet(f"{path}/{part}") for part in frames}
 
 
