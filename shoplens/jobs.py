@@ -403,3 +403,12 @@ def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
     from shoplens.plans.build import build_all
 
     return build_all(_tables(spark, source_dir), lambda name: table_name(source_dir, name))
+
+
+def repeat_buyer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.repeat_buyer_rate(_tables(spark, source_dir).purchases)
+
+
+def category_revenue_by_depth(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return reports.category_revenue_by_depth(ledger.ledger_lines(t), t.categories)

@@ -16,3 +16,11 @@ SELECT month, count(message_id) AS emails, sum(n) AS purchases,
        count(*) FILTER (WHERE message_id IS NOT NULL AND n > 1) AS multi_purchase_emails,
        coalesce(sum(n) FILTER (WHERE message_id IS NULL), 0) AS no_message
 FROM per GROUP BY 1"""
+
+REPEAT_BUYER_RATE_SQL = f"""
+WITH m AS (SELECT user_id, {month_sql('purchased_at')} AS month FROM purchases
+           WHERE user_id IS NOT NULL AND purchased_at IS NOT NULL),
+b AS (SELECT user_id, min(month) AS first_month, count(DISTINCT month) AS months FROM m GROUP BY 1)
+SELECT first_month, count(*) AS buyers, count(*) FILTER (WHERE months >= 2) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE months >= 2) AS DOUBLE) / count(*) AS repeat_rate
+FROM b GROUP BY 1"""

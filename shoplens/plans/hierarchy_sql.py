@@ -56,3 +56,10 @@ rolled AS (SELECT p.ancestor_id, sum(per.n) AS lines, sum(per.rev) AS revenue
            FROM per JOIN pairs p ON p.category_id = per.category_id GROUP BY 1)
 SELECT c.category_id, coalesce(r.lines, 0) AS lines, CAST(r.revenue AS DECIMAL(38,0)) AS revenue
 FROM categories c LEFT JOIN rolled r ON r.ancestor_id = c.category_id"""
+
+CATEGORY_REVENUE_BY_DEPTH_SQL = f"""
+WITH RECURSIVE {LEDGER_CTES}, {WALK_CTES}
+SELECT CAST(len(e.ids) AS INTEGER) AS depth, e.ends_by, count(*) AS lines,
+       CAST(sum(l.total_price) AS DECIMAL(38,0)) AS revenue
+FROM ledger_wide l LEFT JOIN ended e ON e.start = l.category_id
+GROUP BY 1, 2"""

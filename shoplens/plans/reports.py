@@ -204,3 +204,27 @@ def category_subtree_sales(ledger_with_keys: DataFrame, categories: DataFrame) -
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         F.col("revenue").cast("decimal(38,0)").alias("revenue"),
     )
+
+
+def category_revenue_by_depth(ledger_with_keys: DataFrame, categories: DataFrame) -> DataFrame:
+    """Ledger lines and revenue by the depth and walk ending of each line's category.
+
+    ``depth`` counts the nodes on the walk up from the listing's category and
+    ``ends_by`` says how it ends (root, missing_parent, cycle), as in
+    :func:`shoplens.operators.hierarchy.full_paths`. Lines are aggregated per
+    category first, so only one row per category meets the walk results.
+    """
+    from shoplens.operators.hierarchy import ancestor_walks
+
+    per_category = ledger_with_keys.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("total_price").alias("_revenue")
+    )
+    walks = ancestor_walks(categories).select(
+        F.col("category_id").alias("_w_id"), F.size("visited").cast("int").alias("depth"), "ends_by"
+    )
+    return (
+        per_category.join(walks, F.col("category_id") == F.col("_w_id"), "left")
+        .groupBy("depth", "ends_by")
+        .agg(F.sum("_lines").alias("lines"), F.sum("_revenue").alias("revenue"))
+        .select("depth", "ends_by", "lines", F.col("revenue").cast("decimal(38,0)").alias("revenue"))
+    )

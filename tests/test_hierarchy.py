@@ -55,3 +55,9 @@ def test_walk_ends(spark):
     assert problems[200] == ["level_mismatch", "cycle"]
     assert all(n not in problems for n in (1, 2, 3, 4))
     assert problems[5] == ["too_deep"] and problems[40] == ["too_deep"]
+
+
+def test_category_revenue_by_depth(case):
+    t, con = case
+    df = reports.category_revenue_by_depth(ledger.ledger_lines(t), t.categories)
+    assert_same(df, con, hierarchy_sql.CATEGORY_REVENUE_BY_DEPTH_SQL)
