@@ -59,12 +59,17 @@ def age_bands_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """Age bands from a CSV with header ``age_lower_limit,age_upper_limit,gene``.
 
     The limits are read as text and cast strictly: a limit that is not a
-    number fails the job (ANSI cast) rather than silently dropping a band.
+    number fails the job, whatever the session's ANSI setting, rather than
+    silently dropping a band.
     """
     raw_schema = T.StructType([T.StructField(n, T.StringType()) for n in AGE_BAND_SCHEMA.fieldNames()])
     raw = load_lookup_csv(spark, path, raw_schema)
-    return raw.select(
-        F.trim("age_lower_limit").cast("decimal(38,0)").alias("age_lower_limit"),
-        F.trim("age_upper_limit").cast("decimal(38,0)").alias("age_upper_limit"),
-        "gene",
-    )
+
+    def strict(name: str) -> F.Column:
+        value = F.trim(F.col(name)).try_cast("decimal(38,0)")
+        bad = F.col(name).isNotNull() & value.isNull()
+        return F.when(bad, F.raise_error(F.concat(F.lit(f"bad {name}: "), F.col(name)))).otherwise(value).cast(
+            "decimal(38,0)"
+        ).alias(name)
+
+    return raw.select(strict("age_lower_limit"), strict("age_upper_limit"), "gene")
