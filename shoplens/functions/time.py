@@ -21,3 +21,18 @@ def local_time(ts: Column | str, time_zone: str = DEFAULT_TIME_ZONE) -> Column:
 def local_month(ts: Column | str, time_zone: str = DEFAULT_TIME_ZONE) -> Column:
     """First day of the calendar month of an instant in ``time_zone``; NULL stays NULL."""
     return F.trunc(F.to_date(local_time(ts, time_zone)), "month")
+
+
+def month_of(df, column: str, time_zone: str = DEFAULT_TIME_ZONE) -> Column:
+    """Calendar month of ``df[column]``, aware of the column's type.
+
+    An instant (``timestamp``) is converted to ``time_zone`` first; a
+    ``timestamp_ntz`` value already is local wall-clock time and is kept as it
+    is; a ``date`` is truncated directly.
+    """
+    from pyspark.sql import types as T
+
+    data_type = df.schema[column].dataType
+    if isinstance(data_type, (T.TimestampNTZType, T.DateType)):
+        return F.trunc(F.to_date(F.col(column)), "month")
+    return local_month(column, time_zone)

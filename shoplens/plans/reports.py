@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import DISCOUNT_KEYWORDS, contains_keyword, product_key
-from shoplens.functions.time import DEFAULT_TIME_ZONE, local_month
+from shoplens.functions.time import DEFAULT_TIME_ZONE, month_of
 from shoplens.operators.hierarchy import ancestor_pairs
 from shoplens.operators.quality import (
     check_accepted_values,
@@ -43,7 +43,7 @@ def ledger_duplicate_ids(ledger: DataFrame) -> DataFrame:
 
 def monthly_ledger_sales(ledger: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """Lines, units, revenue, discounted lines and discount per local calendar month."""
-    return ledger.groupBy(local_month("purchased_at", time_zone).alias("month")).agg(
+    return ledger.groupBy(month_of(ledger, "purchased_at", time_zone).alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("amount").alias("units"),
         F.sum("total_price").alias("revenue"),
