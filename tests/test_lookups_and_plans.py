@@ -106,3 +106,34 @@ def test_scans_are_pruned(spark, sf001):
 def test_top_k_windows_are_limited_per_group(spark, sf001):
     led = ledger.purchase_ledger(SourceTables(spark, sf001))
     assert "WindowGroupLimit" in _explained(reports.top_products_per_category(led), "formatted")
+
+
+def test_hot_product_partition_is_split(spark, sf001):
+    """The line-to-listing join splits the hot product's partition at run time.
+
+    Small thresholds make the sf0.01 hot product (a tenth of all lines) count
+    as skewed, and broadcasting is off so the join is a sort-merge join.
+    """
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = ledger.purchase_ledger(SourceTables(spark, sf001))
+        df.collect()
+        final = _explained(df, "simple")
+        assert "isFinalPlan=true" in final
+        assert any("SortMergeJoin(skew=true) [item_id" in line for line in final.splitlines())
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
