@@ -137,3 +137,13 @@ def test_hot_product_partition_is_split(spark, sf001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_recommended_settings_scale_with_input():
+    from shoplens.session import recommended_settings
+
+    small = recommended_settings(10 * 1024**2, executor_cores=8)
+    big = recommended_settings(100 * 1024**4, executor_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 524_288
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
