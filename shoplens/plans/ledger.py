@@ -16,6 +16,8 @@ Plan shape (see ``purchase_ledger``):
   keys (:mod:`shoplens.operators.pricing`), joined to listings;
 * lines join the listing dimension once. The category filter sits above that
   join, so Catalyst turns it into an inner join and filters the dimension.
+  The sale flag rides on the listing dimension (listing ids are unique), so
+  no separate flag join is needed.
 
 Lines therefore cross the network twice (by purchase_id, then by item_id).
 Hot keys (one product with a tenth of all lines, one account with 2% of
