@@ -1,16 +1,16 @@
-"""Connected components of a node-token graph by min-label propagation.
-
-Nodes link through shared tokens (a node has few tokens, a token may have
-many nodes). Each round every token takes the smallest label of its nodes, every
-node the smallest label of its tokens, and then every node jumps to its
-label's own label (pointer jumping), which shortens long chains. Labels only
-decrease and always name a node of the same component, so at the fixed point
-every node carries the smallest node id of its component.
-
-All steps are aggregations and equi-joins: a token shared by very many nodes
-is combined map-side, and no node pairs are ever formed. State is
-checkpointed each round so plans stay flat and a lost executor recomputes at
-most one round.
+"""Connected components by alternating star contraction.
+
+Links are pairs ``(high, low)``. A *large star* step points every larger
+neighbour of a node to the smallest node it knows; a *small star* step points
+every smaller neighbour to the smallest of them. Repeating both until nothing
+changes leaves one star per component with its smallest node in the centre. The
+number of passes grows with the logarithm of the longest chain, so long chains
+need no limit on passes.
+
+Only minima per node are aggregated (combined before the shuffle) and joined
+back, so a node with very many links never has to fit into one task. Links are
+checkpointed after each pass: plans stay flat and a lost executor repeats at most
+one pass.
 """
 
 from __future__ import annotations
@@ -21,36 +21,64 @@ from pyspark.sql import functions as F
 from shoplens.sources.snapshots import ensure_checkpoint_dir
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, node_col: str, token_col: str, max_rounds: int = 100
-) -> DataFrame:
-    """``(node_col, group_id)`` for every node; ``group_id`` is the component's smallest node."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(node_col).alias("_n"), F.col(token_col).alias("_t")).distinct()
-    e = e.checkpoint(eager=True)
-    label = nodes.select(F.col(node_col).alias("_n")).distinct().withColumn("_lab", F.col("_n"))
-    label = label.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        token_label = e.join(label, "_n").groupBy("_t").agg(F.min("_lab").alias("_tl"))
-        via_tokens = e.join(token_label, "_t").groupBy("_n").agg(F.min("_tl").alias("_cand"))
-        step = label.join(via_tokens, "_n", "left").select(
-            "_n", F.least(F.col("_lab"), F.coalesce(F.col("_cand"), F.col("_lab"))).alias("_lab")
-        )
-        parent = step.select(F.col("_n").alias("_p"), F.col("_lab").alias("_plab"))
-        jumped = step.join(parent, F.col("_lab") == F.col("_p"), "left").select(
-            "_n", F.least(F.col("_lab"), F.coalesce(F.col("_plab"), F.col("_lab"))).alias("_lab")
-        )
-        new_label = jumped.checkpoint(eager=True)
-        changed = (
-            new_label.join(label.withColumnRenamed("_lab", "_old"), "_n")
-            .where(F.col("_lab") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        label = new_label
-        if changed == 0:
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("_low").alias("_high"), F.col("_high").alias("_low")))
+    lowest = both.groupBy("_high").agg(F.min("_low").alias("_min")).withColumn("_min", F.least("_high", "_min"))
+    return (
+        both.join(lowest, "_high")
+        .where(F.col("_low") > F.col("_high"))
+        .select(F.col("_low").alias("_high"), F.col("_min").alias("_low"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    lowest = links.groupBy("_high").agg(F.min("_low").alias("_min"))
+    moved = links.join(lowest, "_high").where(F.col("_low") != F.col("_min"))
+    return (
+        moved.select(F.col("_low").alias("_high"), F.col("_min").alias("_low"))
+        .unionByName(lowest.select("_high", F.col("_min").alias("_low")))
+        .distinct()
+    )
+
+
+def components_of_links(links: DataFrame, left: str, right: str, node_col: str = "node") -> DataFrame:
+    """``(node_col, component)`` for every node of a link; ``component`` is the smallest node reachable.
+
+    Links with a null end, or from a node to itself, are ignored; a node that
+    has no other links does not appear in the result.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    current = (
+        links.where(F.col(left) != F.col(right))
+        .select(F.greatest(left, right).alias("_high"), F.least(left, right).alias("_low"))
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    state = None
+    while True:
+        row = current.agg(F.count("*"), F.bit_xor(F.xxhash64("_high", "_low"))).first()
+        if tuple(row) == state or row[0] == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return label.select(F.col("_n").alias(node_col), F.col("_lab").alias("group_id"))
+        state = tuple(row)
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+    centres = current.select(F.col("_low").alias(node_col), F.col("_low").alias("component")).distinct()
+    return current.select(F.col("_high").alias(node_col), F.col("_low").alias("component")).unionByName(centres)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str, token_col: str) -> DataFrame:
+    """``(node_col, group_id)`` for every node; nodes that share a token belong together.
+
+    ``edges`` holds ``(node_col, token_col)``. Every node is linked to the
+    smallest node of each of its tokens, which keeps the number of links at
+    the number of edges however many nodes share a token.
+    """
+    centre = edges.where(F.col(node_col).isNotNull()).groupBy(token_col).agg(F.min(node_col).alias("_centre"))
+    links = edges.join(centre, token_col).select(node_col, "_centre")
+    found = components_of_links(links, node_col, "_centre", node_col)
+    return (
+        nodes.select(node_col)
+        .distinct()
+        .join(found, node_col, "left")
+        .select(node_col, F.coalesce("component", node_col).alias("group_id"))
+    )
