@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import simhash
+from shoplens.llm import bpe, packing, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -16,3 +16,9 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document its SimHash fingerprint in hex and the smallest id of its near-duplicate group."""
     groups = simhash.near_duplicate_groups(_table(spark, source_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The place of each document piece in training sequences of at most 1024 token ids."""
+    pieces = packing.token_pieces(_table(spark, source_dir, "documents"), bpe.default_path())
+    return packing.pack(pieces)
