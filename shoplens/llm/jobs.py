@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, packing, simhash
+from shoplens.llm import additive, bpe, decision_list, packing, repeated_bytes, repeated_windows, simhash
+from shoplens.sources.snapshots import ensure_checkpoint_dir
+
+QUALITY_THRESHOLD = 0.3
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -22,3 +25,52 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of each document piece in training sequences of at most 1024 token ids."""
     pieces = packing.token_pieces(_table(spark, source_dir, "documents"), bpe.default_path())
     return packing.pack(pieces)
+
+
+def _remainder(parts: int) -> Column:
+    """Folds by id: the CRC-32 of the id as text, modulo ``parts``; a null id falls into none."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score of every document by a model that was fitted without the held-out fifth of the ids."""
+    docs = _table(spark, source_dir, "documents")
+    model = additive.fit_quality(docs, _table(spark, source_dir, "labels").where(_remainder(5) != 0))
+    scored = docs.select(
+        "doc_id",
+        F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"),
+        additive.scorer(model)("text").alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the length, repetition and learned rules."""
+    ensure_checkpoint_dir(spark)
+    # Written out once: the texts are measured a single time for learning and for the result.
+    statistics = decision_list.text_statistics(_table(spark, source_dir, "documents")).checkpoint(eager=True)
+    rules = decision_list.learn(statistics, _table(spark, source_dir, "labels"))
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return statistics.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        base_failed.alias("base_failed"),
+        (~base_failed & decision_list.verdict(rules).isNull()).alias("kept"),
+        decision_list.verdict(rules).alias("rule"),
+    )
+
+
+def first_occurrences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the 13-word windows that a document with a smaller id has, as a digest."""
+    kept = repeated_windows.drop_repeated_windows(_table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def unrepeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur more than once, as a digest."""
+    kept = repeated_bytes.drop_repeated_bytes(_table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
