@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import additive, bpe, decision_list, packing, repeated_bytes, repeated_windows, simhash
+from shoplens.llm import additive, bpe, decision_list, matrices, packing, repeated_bytes, repeated_windows, simhash
+from shoplens.llm import token_counts as counts
 from shoplens.sources.snapshots import ensure_checkpoint_dir
 
 QUALITY_THRESHOLD = 0.3
@@ -74,3 +75,13 @@ def unrepeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the 400-byte strings that occur more than once, as a digest."""
     kept = repeated_bytes.drop_repeated_bytes(_table(spark, source_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of unigram tokens of every document, and their total score."""
+    return counts.token_counts(_table(spark, source_dir, "documents"), bpe.default_path("piece_bpe_32k.model"))
+
+
+def token_matrices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents as rows of a packed token-id matrix with segment ends and positions."""
+    return matrices.packed_matrices(_table(spark, source_dir, "documents"), bpe.default_path())
