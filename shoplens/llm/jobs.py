@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import additive, bpe, decision_list, matrices, packing, repeated_bytes, repeated_windows, simhash
+from shoplens.llm import additive, bpe, decision_list, decontamination, matrices, packing, repeated_bytes, repeated_windows, simhash
 from shoplens.llm import token_counts as counts
 from shoplens.sources.snapshots import ensure_checkpoint_dir
 
@@ -85,3 +85,8 @@ def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_matrices(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents as rows of a packed token-id matrix with segment ends and positions."""
     return matrices.packed_matrices(_table(spark, source_dir, "documents"), bpe.default_path())
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, verbatim or reworded, with the item."""
+    return decontamination.benchmark_matches(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
