@@ -1,13 +1,12 @@
 """Finding benchmark passages in documents, reworded ones included.
 
 1. *Decompose.* Short passages of all documents are TF-IDF vectors over the words of
-   the benchmark. Each partition adds its passages, with random signs, onto the rows of a
+   the benchmark (a word counts once per passage). Each partition adds its passages, with random signs, onto the rows of a
    small matrix; the sum of these matrices has nearly the same right singular vectors as
    the passages themselves (a randomised SVD in one pass). Benchmark passages are
    decomposed with them, so directions that only they have aren't cut off.
 2. *Search.* Overlapping passages of every document are compared with all benchmark
-   passages by their cosine in that space. Passages with too few benchmark words to hold
-   a third of any benchmark passage are passed over at once.
+   passages by their cosine in that space.
 3. *Verify.* Around each candidate, the longest common subsequence with the whole
    item must cover most of its words, and so must the one with its answer, its last sentence.
 """
@@ -17,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -27,6 +26,10 @@ from pyspark.sql import functions as F
 STEP = 16
 PASSAGE = 2 * STEP
 SKETCH_ROWS = 512
+# Least part of a benchmark passage's squared length that a candidate has.
+MIN_SHARE = 0.2
+# Words of a text that are compared at once; bounds the memory that a very long text needs.
+AT_ONCE = 1024 * STEP
 # Capitals become small letters, ASCII signs become white space.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -63,18 +66,20 @@ class Item:
 
 @dataclass
 class Space:
-    """Latent space of one group of benchmark items."""
+    """Latent space of one group of benchmark items; ``axes`` has each term's weighted place in it.
+
+    ``shares`` says how much of each benchmark passage a term makes up; its last row is for other words.
+    """
 
     terms: dict[bytes, int]
-    weights: np.ndarray
     axes: np.ndarray
     passages: np.ndarray
-    lengths: np.ndarray
+    shares: np.ndarray
     owners: list[int]
 
 
 def _term_ids(words: list[bytes], terms: dict[bytes, int]) -> np.ndarray:
-    return np.fromiter((terms.get(w, -1) for w in words), np.int64, len(words))
+    return np.fromiter(map(terms.get, words, repeat(-1)), np.int64, len(words))
 
 
 def _sketch(docs: DataFrame, terms: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, int]:
@@ -85,16 +90,18 @@ def _sketch(docs: DataFrame, terms: dict[bytes, int]) -> tuple[np.ndarray, np.nd
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, total = sent.value, np.zeros((SKETCH_ROWS + 2, size), np.float32)
         for batch in batches:
+            cells, lines = [], 0
             for text in batch["text"]:
-                words = plain_words(text)
-                ids = _term_ids(words, known)
+                ids = _term_ids(plain_words(text), known)
                 at = np.flatnonzero(ids >= 0)
-                passage, term = at // PASSAGE, ids[at]
-                total[SKETCH_ROWS + 1, 0] += -(-len(words) // PASSAGE)
-                cells = np.unique(passage * size + term)
-                total[SKETCH_ROWS] += np.bincount(cells % size, minlength=size)
-                # A generator seeded by the text gives the same rows and signs when a task runs again.
-                draw = np.random.default_rng(len(text or b"")).integers(0, 2 * SKETCH_ROWS, len(words) // PASSAGE + 1)[passage]
+                cells.append((at // PASSAGE + lines) * size + ids[at])
+                lines += -(-len(ids) // PASSAGE)
+            if lines:
+                passage, term = np.divmod(np.unique(np.concatenate(cells)), size)
+                total[SKETCH_ROWS] += np.bincount(term, minlength=size)
+                total[SKETCH_ROWS + 1, 0] += lines
+                # A fixed seed gives the same rows and signs when a task runs again.
+                draw = np.random.default_rng(lines).integers(0, 2 * SKETCH_ROWS, lines)[passage]
                 np.add.at(total, (draw >> 1, term), np.where(draw & 1, 1, -1).astype(np.float32))
         for row in np.flatnonzero(total.any(axis=1)).tolist():
             yield pd.DataFrame({"row": [row], "values": [total[row].tobytes()]})
@@ -122,38 +129,39 @@ def latent_space(docs: DataFrame, items: list[Item], rank: int) -> Space:
     rows, owners = [], []
     for number, item in enumerate(items):
         for start in range(0, max(len(item.words) - STEP, 1), PASSAGE):
-            rows.append(np.bincount([terms[w] for w in item.words[start : start + PASSAGE]], minlength=len(terms)) * weights)
+            inside = [terms[w] for w in item.words[start : start + PASSAGE]]
+            rows.append(np.bincount(inside, minlength=len(terms)) * weights)
             owners.append(number)
     wanted = np.array(rows)
     lengths = np.linalg.norm(wanted, axis=1)
     weighted = sketch * weights
-    scale = np.linalg.norm(weighted, axis=1).max() or 1.0
+    scale = np.linalg.norm(weighted, 2) or 1.0
     _, _, axes = np.linalg.svd(np.vstack([weighted / scale, wanted / lengths[:, None]]), full_matrices=False)
     axes = axes[:rank].T
     latent = wanted @ axes
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-    return Space(terms, weights, axes.astype(np.float32), latent.astype(np.float32), lengths, owners)
+    shares = np.vstack([(wanted**2 / (lengths**2)[:, None]).T, np.zeros(len(rows))])
+    return Space(terms, (axes * weights[:, None]).astype(np.float32), latent.astype(np.float32), shares, owners)
 
 
 def _candidates(ids: np.ndarray, space: Space, cosine: float) -> set[tuple[int, int]]:
     """(step, item number) of the passages of a text that are close to one of an item's."""
-    at = np.flatnonzero(ids >= 0)
-    if not len(at):
-        return set()
-    steps = len(ids) // STEP + 1
-    size = np.bincount(at // STEP, space.weights[ids[at]] ** 2, steps + 1)
-    # Squared weights of single words add up to no more than the squared length.
     found = set()
-    for step in np.flatnonzero(size[:-1] + size[1:] > (space.lengths.min() / 3) ** 2 / PASSAGE).tolist():
-        part = ids[step * STEP : step * STEP + PASSAGE]
-        term, n = np.unique(part[part >= 0], return_counts=True)
-        vector = n * space.weights[term]
-        length = np.linalg.norm(vector)
-        if length < space.lengths.min() / 3:
+    for begin in range(0, len(ids), AT_ONCE):
+        part = ids[begin : begin + AT_ONCE + STEP]
+        at = np.flatnonzero(part >= 0)
+        if not len(at):
             continue
-        latent = vector.astype(np.float32) @ space.axes[term]
-        close = space.passages @ (latent / max(np.linalg.norm(latent), 1e-12)) >= cosine
-        found |= {(step, space.owners[i]) for i in np.flatnonzero(close & (length >= space.lengths / 3)).tolist()}
+        steps, first = np.unique(at // STEP, return_index=True)
+        halves = np.zeros((len(part) // STEP + 2, space.axes.shape[1]), np.float32)
+        halves[steps] = np.add.reduceat(space.axes[part[at]], first)
+        passages = halves[:-1] + halves[1:]
+        lengths = np.maximum(np.linalg.norm(passages, axis=1), 1e-6)
+        step, i = np.nonzero(passages @ space.passages.T >= cosine * lengths[:, None])
+        # A passage that shares only common words with the item can't cover most of it.
+        inside = np.pad(part, (0, 3 * STEP), constant_values=-1)[step[:, None] * STEP + np.arange(PASSAGE)]
+        near = space.shares[inside, i[:, None]].sum(axis=1) >= MIN_SHARE
+        found |= {(begin // STEP + a, space.owners[b]) for a, b in zip(step[near].tolist(), i[near].tolist())}
     return found
 
 
@@ -164,9 +172,9 @@ def benchmark_matches(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
-    cosine: float = 0.4,
+    cosine: float = 0.5,
     covered: float = 0.6,
-    rank: int = 512,
+    rank: int = 128,
     items_per_pass: int = 500,
 ) -> DataFrame:
     """``(doc_id, item_id, common_share, answer_share)`` for each document that holds a benchmark item.
