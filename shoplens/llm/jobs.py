@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import additive, bpe, decision_list, decontamination, matrices, packing, repeated_bytes, repeated_windows, simhash
+from shoplens.llm import additive, bpe, decision_list, decontamination, matrices, packing, repeated_bytes, repeated_windows, simhash, text_scores
 from shoplens.llm import token_counts as counts
 from shoplens.sources.snapshots import ensure_checkpoint_dir
 
@@ -90,3 +90,10 @@ def token_matrices(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, verbatim or reworded, with the item."""
     return decontamination.benchmark_matches(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document under a model that was learned without the held-out tenth of the ids."""
+    scores = text_scores.score_texts(_table(spark, source_dir, "documents"), "crc32(cast(doc_id AS string)) % 10 != 0")
+    held_out = F.coalesce(_remainder(10) == 0, F.lit(False)).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

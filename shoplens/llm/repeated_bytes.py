@@ -141,19 +141,15 @@ def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return [(int(part[0]), int(part[-1]) + length) for part in np.split(starts, cut)]
 
 
-def drop_repeated_bytes(
-    docs: DataFrame, length: int = 400, lead: int = 100, text_col: str = "text", id_col: str = "doc_id", cells: int = 1 << 26
-) -> DataFrame:
-    """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of ``docs``.
+def marked_texts(docs: DataFrame, length: int, lead: int, text_col: str, cells: int) -> DataFrame:
+    """Every row of ``docs`` as ``row`` (without its text), ``text`` (as bytes), and the ``begins`` and ``ends`` of repeats.
 
-    Removed is each byte covered by a string of ``length`` bytes that also starts anywhere
-    else in the corpus, the same text included. Strings are judged on the input and never
-    cross texts. ``kept`` has the remaining bytes, ``n_spans`` counts the removed runs. A
-    null text counts as empty; ids may be null or repeated.
+    Repeats may overlap, are in ascending order, and null where a text has none.
     """
-    raw = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+    raw = F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")
     # Rows with equal texts lose the same bytes, so texts rather than ids are followed.
-    given = docs.select(F.col(id_col).alias("doc_id"), raw.alias("text")).withColumn("text_key", F.xxhash64("text", F.crc32("text")))
+    given = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("row"), raw)
+    given = given.withColumn("text_key", F.xxhash64("text", F.crc32("text")))
 
     def hashes() -> Callable[[bytes], np.ndarray]:
         marks = Marks(length, lead)
@@ -208,19 +204,50 @@ def drop_repeated_bytes(
         .select("text_key", F.col("runs.begin").alias("begins"), F.col("runs.end").alias("ends"))
     )
 
+    return given.join(removed, "text_key", "left").drop("text_key")
+
+
+def _cut(text: bytes, begins: list[int] | None, ends: list[int] | None) -> tuple[int, bytes]:
+    """Number of separate runs that are cut out of ``text``, and the bytes that stay."""
+    kept, at, spans = [], 0, 0
+    for begin, end in zip(begins, ends) if begins is not None else ():
+        if begin > at or not spans:
+            kept.append(text[at:begin])
+            spans += 1
+        at = max(at, end)
+    return spans, b"".join([*kept, text[at:]])
+
+
+def drop_repeated_bytes(
+    docs: DataFrame, length: int = 400, lead: int = 100, text_col: str = "text", id_col: str = "doc_id", cells: int = 1 << 26
+) -> DataFrame:
+    """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of ``docs``.
+
+    Removed is each byte covered by a string of ``length`` bytes that also starts anywhere
+    else in the corpus, the same text included. Strings are judged on the input and never
+    cross texts. ``kept`` has the remaining bytes, ``n_spans`` counts the removed runs. A
+    null text counts as empty; ids may be null or repeated.
+    """
+
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, some_begins, some_ends in zip(texts, begins, ends):
-            kept, at, spans = [], 0, 0
-            for begin, end in zip(some_begins, some_ends) if some_begins is not None else ():
-                if begin > at or not spans:
-                    kept.append(text[at:begin])
-                    spans += 1
-                at = max(at, end)
-            kept = b"".join([*kept, text[at:]])
-            rows.append((len(text), len(text) - len(kept), spans, kept))
+        found = [(len(text), *_cut(text, a, b)) for text, a, b in zip(texts, begins, ends)]
+        rows = [(size, size - len(kept), spans, kept) for size, spans, kept in found]
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    marked = given.join(removed, "text_key", "left")
-    return marked.select("doc_id", cut("text", "begins", "ends").alias("_cut")).select("doc_id", "_cut.*")
+    marked = marked_texts(docs, length, lead, text_col, cells)
+    return marked.select(F.col("row")[id_col].alias("doc_id"), cut("text", "begins", "ends").alias("_cut")).select("doc_id", "_cut.*")
+
+
+def without_repeated_bytes(docs: DataFrame, length: int = 400, lead: int = 100, text_col: str = "text", cells: int = 1 << 26) -> DataFrame:
+    """``docs`` with the same columns and rows, its texts without what :func:`drop_repeated_bytes` removes.
+
+    A character that a cut goes through is left out. Null texts become empty.
+    """
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([_cut(t, a, b)[1].decode("utf-8", "ignore") for t, a, b in zip(texts, begins, ends)], dtype=object)
+
+    text = cut("text", "begins", "ends").alias(text_col)
+    return marked_texts(docs, length, lead, text_col, cells).select(*[text if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
