@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # An ASCII decimal numeral: optional sign, digits with an optional fraction,
 # optional exponent. Anything else (thousands commas, currency signs, units,
 # full-width digits, empty text) does not parse.
-NUMERAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMERAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,19 +25,15 @@ def parse_number(text: Column | str, scale: int = 0) -> Column:
     return F.when(trimmed.rlike(NUMERAL_PATTERN), trimmed.try_cast(f"decimal(38,{scale})"))
 
 
-def parses(text: Column | str) -> Column:
-    """True when the text parses as a number, NULL for NULL text."""
-    return F.when(_col(text).isNotNull(), parse_number(text).isNotNull())
-
-
 def line_total(unit_price: Column | str, amount: Column | str) -> Column:
     """Price times quantity as ``decimal(38,0)``; NULL if either is NULL or it overflows."""
     return F.try_multiply(_col(unit_price), _col(amount)).cast("decimal(38,0)")
 
 
 def age_decade(age: Column | str) -> Column:
-    """Age rounded down to a multiple of ten (-1 gives -10)."""
-    return (F.floor(_col(age) / F.lit(10)) * F.lit(10)).cast("decimal(38,0)")
+    """Age rounded down to a multiple of ten (-1 gives -10), for ages of any size."""
+    whole = F.floor(_col(age)).cast("decimal(38,0)")
+    return F.try_subtract(whole, F.pmod(whole, F.lit(10).cast("decimal(38,0)"))).cast("decimal(38,0)")
 
 
 def discount_amount(max_price: Column | str, unit_price: Column | str, amount: Column | str) -> Column:

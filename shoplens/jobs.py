@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import hashlib
 import re
 
 from shoplens.operators.hierarchy import full_paths
@@ -25,11 +26,12 @@ def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
 def table_name(source_dir: str, name: str) -> str:
     """Stored-table name of model ``name`` built from ``source_dir``.
 
-    Tables are grouped by the source folder's name, so models built from
-    different sources never read each other's tables.
+    Tables are grouped by the source folder's name and a checksum of its whole path, so
+    models built from different sources never read each other's tables.
     """
-    base = re.sub(r"[^A-Za-z0-9_.-]", "_", source_dir.rstrip("/").rsplit("/", 1)[-1]) or "default"
-    return f"{base}/{name}"
+    path = re.sub(r"/+", "/", source_dir.rstrip("/"))
+    base = re.sub(r"[^A-Za-z0-9_.-]", "_", path.rsplit("/", 1)[-1])
+    return f"{base}-{hashlib.sha256(path.encode()).hexdigest()[:12]}/{name}"
 
 
 def _publisher(source_dir: str):
@@ -356,7 +358,9 @@ def ledger_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         name,
     )
     query.awaitTermination()
-    return snapshots.read_published_set(spark, name, ["ledger"])["ledger"]
+    stored = snapshots.read_published_set(spark, name, ["ledger"])
+    # Without any input row no batch has run yet, and the ledger is empty.
+    return stored["ledger"] if stored else _ledger(spark, source_dir)
 
 
 def monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -374,7 +378,8 @@ def monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         monthly,
     )
     query.awaitTermination()
-    return snapshots.read_published(spark, monthly)
+    stored = snapshots.read_published(spark, monthly)
+    return stored if stored is not None else monthly_ledger_sales(spark, source_dir)
 
 
 def answer_questions_stream(spark: SparkSession, source_dir: str) -> DataFrame:

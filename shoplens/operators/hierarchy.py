@@ -72,7 +72,7 @@ def category_levels(categories: DataFrame, levels: int = 4, depth: int = 4) -> D
 _VISIT = T.StructType([T.StructField("dist", T.IntegerType()), T.StructField("id", T.LongType())])
 
 
-def ancestor_walks(categories: DataFrame, max_rounds: int = 40) -> DataFrame:
+def ancestor_walks(categories: DataFrame) -> DataFrame:
     """Walk every node up its parent pointers to the end, at any depth.
 
     Returns one row per category with:
@@ -102,7 +102,7 @@ def ancestor_walks(categories: DataFrame, max_rounds: int = 40) -> DataFrame:
         F.col("_known_id").alias("front"),
     )
     step = 1
-    for _ in range(max_rounds):
+    while True:
         state = _cut(state.withColumn(
             "done",
             F.col("front").isNull() | F.exists("visited", lambda v: v["id"] == F.col("front")),
@@ -135,8 +135,6 @@ def ancestor_walks(categories: DataFrame, max_rounds: int = 40) -> DataFrame:
             F.when(F.col("done"), F.col("front")).otherwise(F.col("_m_front")).alias("front"),
         )
         step *= 2
-    else:
-        raise RuntimeError("category walk did not converge")
     last = state.select("node", "visited", F.element_at("visited", -1)["id"].alias("_last"))
     parents = nodes.select(F.col("category_id").alias("_p_id"), F.col("parent_category_id").alias("_last_parent"))
     ended = last.join(parents, F.col("_last") == F.col("_p_id"), "left").join(

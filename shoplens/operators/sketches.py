@@ -9,19 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.sources.snapshots import ensure_checkpoint_dir
+
 
 def approx_distinct(column: str, relative_sd: float = 0.01) -> Column:
     """HyperLogLog++ distinct count with the given relative standard deviation."""
     return F.approx_count_distinct(column, rsd=relative_sd)
 
 
-def _misra_gries(column: str, counters: int):
+def _misra_gries(counters: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
         rows = 0
         for pdf in batches:
             rows += len(pdf)
-            vc = pdf[column].dropna().value_counts()
+            vc = pdf["value"][~pdf["missing"]].value_counts()
             counts = vc if counts is None else counts.add(vc, fill_value=0)
             if len(counts) > 4 * counters:
                 counts = _reduce(counts, counters)
@@ -58,12 +60,15 @@ def heavy_hitters(df: DataFrame, column: str, report_share: float = 0.01, counte
     error bound back. NULL values count in the total but are never reported.
     """
     schema = T.StructType([T.StructField("value", T.LongType()), T.StructField("count", T.LongType())])
-    sketches = df.select(F.col(column).cast("long").alias(column)).mapInPandas(
-        _misra_gries(column, counters), schema
-    )
+    # A flag stands for NULL, so that values stay whole numbers with all their digits.
+    value = F.col(column).cast("long")
+    given = df.select(F.coalesce(value, F.lit(0)).alias("value"), value.isNull().alias("missing"))
+    sketches = given.mapInPandas(_misra_gries(counters), schema)
     err = 1.0 / (counters + 1)
     # One aggregate holds both the per-value estimates and (under NULL) the row total.
-    merged = sketches.groupBy("value").agg(F.sum("count").alias("estimate"))
+    ensure_checkpoint_dir(df.sparkSession)
+    # Small, and read twice below: written out so that the rows are scanned once.
+    merged = sketches.groupBy("value").agg(F.sum("count").alias("estimate")).checkpoint(eager=True)
     total = merged.where(F.col("value").isNull()).select(F.sum("estimate")).scalar()
     share = F.col("estimate") / total
     return merged.where(F.col("value").isNotNull() & (share >= F.lit(report_share - err))).select(
