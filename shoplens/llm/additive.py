@@ -74,6 +74,8 @@ class AdditiveModel:
 
     def score(self, values: np.ndarray) -> np.ndarray:
         """Probability of label 1 for each row of ``values``."""
+        if not self.tables:
+            return np.full(len(values), _sigmoid(np.array(self.constant)))
         bins = _bins(values, self.limits)
         total = self.constant + sum(table[bins[:, i]] for i, table in enumerate(self.tables))
         if self.pairs:

@@ -194,16 +194,15 @@ def marked_texts(docs: DataFrame, length: int, lead: int, text_col: str, cells:
 
     ranged = different.repartitionByRange("leading").drop("leading")
     repeats = ranged.mapInPandas(sort, "fragment binary, runs array<struct<begin:int,end:int>>").where(F.size("runs") > 0)
+    # Copies of a text have the same fragments at the same places; one of each is enough.
+    shifted = lambda end: F.transform("runs", lambda run: run[end] + F.col("start"))
     removed = (
-        where.join(repeats, "fragment")
-        .select("text_key", "start", F.inline("runs"))
-        .select("text_key", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
-        .distinct()
+        where.distinct()
+        .join(repeats, "fragment")
         .groupBy("text_key")
-        .agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("runs"))
+        .agg(F.sort_array(F.flatten(F.collect_list(F.arrays_zip(shifted("begin").alias("begin"), shifted("end").alias("end"))))).alias("runs"))
         .select("text_key", F.col("runs.begin").alias("begins"), F.col("runs.end").alias("ends"))
     )
-
     return given.join(removed, "text_key", "left").drop("text_key")
 
 
