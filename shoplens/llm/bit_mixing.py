@@ -58,6 +58,22 @@ def count_bits(words: list[bytes]) -> np.ndarray:
     return np.array(rows, np.float32).reshape(len(ORDERS), SLOTS, 2)
 
 
+@dataclass
+class Evidence:
+    """For each slot and bit, what a context predicts (log odds of a 1) and the gate of the longest context."""
+
+    odds: np.ndarray
+    gates: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray, own: int = 0) -> Evidence:
+        """``own`` is how often the word itself is part of ``counts``; it is left out for the bit that the word has."""
+        left = np.maximum(counts[:, :, None, :] - own * np.eye(2, dtype=np.float32), 0)
+        odds = np.log((left[..., 1] + 0.05) / (left[..., 0] + 0.05)).reshape(len(ORDERS), -1)
+        gates = np.minimum(np.log2(left[-1].sum(axis=-1) + 1), GATES - 1).ravel()
+        return cls(odds.astype(np.float32), gates.astype(np.int8))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -12, 12)))
 
@@ -73,22 +89,18 @@ class Mixer:
     def fresh(cls) -> Mixer:
         return cls(np.full((GATES, len(ORDERS)), 0.4), np.zeros((GATES, BUCKETS, 2)))
 
-    def _inputs(self, counts: np.ndarray, spelled: Spelled, own: int) -> tuple[np.ndarray, np.ndarray]:
-        stretched, total = np.empty(spelled.slots.shape), 0
-        for k, slots in enumerate(spelled.slots):
-            zeros, ones = counts[k, slots, 0] - own * (spelled.bits == 0), counts[k, slots, 1] - own * spelled.bits
-            total = zeros + ones
-            stretched[k] = np.log((ones + 0.05) / (zeros + 0.05))
-        return stretched, np.minimum(np.log2(total + 1), GATES - 1).astype(np.int64)
+    def _inputs(self, evidence: Evidence, spelled: Spelled) -> tuple[np.ndarray, np.ndarray]:
+        cells = spelled.slots * 2 + spelled.bits
+        return np.stack([odds[at] for odds, at in zip(evidence.odds, cells)]), evidence.gates[cells[-1]].astype(np.int64)
 
     def _mix(self, stretched: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mixed = np.clip((self.weights[gate].T * stretched).sum(axis=0), -11.9, 11.9)
+        mixed = np.clip(sum(w[gate] * values for w, values in zip(self.weights.T, stretched)), -11.9, 11.9)
         return _sigmoid(mixed), ((mixed + 12) * BUCKETS / 24).astype(np.int64)
 
-    def learn(self, counts: np.ndarray, words: list[bytes], rate: float = 0.3) -> None:
-        """One online step on ``words``, which are part of ``counts`` and are left out of them here."""
+    def learn(self, evidence: Evidence, words: list[bytes], rate: float = 0.3) -> None:
+        """One online step on ``words``, which ``evidence`` leaves out."""
         spelled = spell(words)
-        stretched, gate = self._inputs(counts, spelled, 1)
+        stretched, gate = self._inputs(evidence, spelled)
         chance, bucket = self._mix(stretched, gate)
         cells = (gate * BUCKETS + bucket) * 2 + spelled.bits
         self.seen += np.bincount(cells, minlength=self.seen.size).reshape(self.seen.shape)
@@ -96,12 +108,12 @@ class Mixer:
             push = np.bincount(gate, (spelled.bits - chance) * values, GATES)
             self.weights[:, k] += rate * push / (np.bincount(gate, values**2 * 0.25, GATES) + 100)
 
-    def log10(self, counts: np.ndarray, words: list[bytes]) -> np.ndarray:
+    def log10(self, evidence: Evidence, words: list[bytes]) -> np.ndarray:
         """log10 of the probability of each word's spelling."""
         if not words:
             return np.empty(0)
         spelled = spell(words)
-        stretched, gate = self._inputs(counts, spelled, 0)
+        stretched, gate = self._inputs(evidence, spelled)
         chance, bucket = self._mix(stretched, gate)
         zeros, ones = self.seen[gate, bucket, 0], self.seen[gate, bucket, 1]
         # The mix counts as 50 observations beside those of the correction table.
