@@ -296,9 +296,16 @@ def caption_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def embed_caption_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Embed every caption chunk and store the vector table that search scans."""
-    vectors = search.embed_caption_chunks(_tables(spark, source_dir).product_captions)
-    return _publisher(source_dir)(vectors, "embedded_items")
+    """Embed every caption chunk anew and store the vector table that search scans."""
+    return _chunk_vectors(spark, source_dir, rebuild=True)
+
+
+def _chunk_vectors(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
+    """The stored vector table of all search jobs, after embedding what is new or changed."""
+    from shoplens.plans.incremental import refresh_chunk_vectors
+
+    captions = _tables(spark, source_dir).product_captions
+    return refresh_chunk_vectors(captions, table_name(source_dir, "chunk_vectors"), rebuild=rebuild).vectors
 
 
 def embed_questions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,12 +314,12 @@ def embed_questions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _hits(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    stored = embed_caption_chunks(spark, source_dir)
+    stored = _chunk_vectors(spark, source_dir)
     return search.retrieve_items(search.embed_questions(t.shopper_questions), stored, t.product_captions)
 
 
 def retrieve_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the chunk vectors, then score every question against the stored table."""
+    """Score every question against the stored chunk vectors, brought up to date first."""
     return _hits(spark, source_dir)
 
 
@@ -388,7 +395,7 @@ def answer_questions_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from shoplens.streaming.ledger_stream import table_stream
 
     t = _tables(spark, source_dir)
-    vectors = embed_caption_chunks(spark, source_dir)
+    vectors = _chunk_vectors(spark, source_dir)
     work = _work_dir(spark, source_dir, "answer_stream_work")
     query = run_answer_stream(table_stream(spark, source_dir, "shopper_questions"), lambda: vectors, t.product_captions, work)
     query.awaitTermination()
@@ -397,10 +404,7 @@ def answer_questions_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def embed_captions_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring the stored chunk vectors up to date, embedding only new or changed chunks."""
-    from shoplens.plans.incremental import refresh_chunk_vectors
-
-    captions = _tables(spark, source_dir).product_captions
-    return refresh_chunk_vectors(captions, table_name(source_dir, "embedded_items_incremental")).vectors
+    return _chunk_vectors(spark, source_dir)
 
 
 def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
