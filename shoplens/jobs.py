@@ -407,11 +407,16 @@ def embed_captions_incremental(spark: SparkSession, source_dir: str) -> DataFram
     return _chunk_vectors(spark, source_dir)
 
 
-def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and store every model in dependency order; one summary row per stored table."""
+def full_build(spark: SparkSession, source_dir: str, age_bands_file: str | None = None) -> DataFrame:
+    """Build and store every model in dependency order; one summary row per stored table.
+
+    ``age_bands_file`` is a CSV file of age bands that the ledger uses instead of its own.
+    """
     from shoplens.plans.build import build_all
+    from shoplens.sources.lookups import age_bands_from_csv
 
-    return build_all(_tables(spark, source_dir), lambda name: table_name(source_dir, name))
+    bands = age_bands_from_csv(spark, age_bands_file) if age_bands_file else None
+    return build_all(_tables(spark, source_dir), lambda name: table_name(source_dir, name), bands=bands)
 
 
 def repeat_buyer_rate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -39,8 +39,13 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def build_all(tables, name: Callable[[str], str] = lambda n: n, threads: int = 4) -> DataFrame:
-    """Build every model; models of one step run as up to ``threads`` concurrent Spark jobs."""
+def build_all(
+    tables, name: Callable[[str], str] = lambda n: n, threads: int = 4, bands: DataFrame | None = None
+) -> DataFrame:
+    """Build every model; models of one step run as up to ``threads`` concurrent Spark jobs.
+
+    ``bands`` replaces the age bands of the ledger.
+    """
     spark = tables.spark
     written: dict[str, DataFrame] = {}
 
@@ -54,7 +59,7 @@ def build_all(tables, name: Callable[[str], str] = lambda n: n, threads: int = 4
             for future in [pool.submit(put, m, make) for m, make in models]:
                 future.result()
 
-    wide = put("ledger_wide", lambda: ledger.ledger_lines(tables))
+    wide = put("ledger_wide", lambda: ledger.ledger_lines(tables, bands))
     led = put("purchase_ledger", lambda: wide.select(*ledger.LEDGER_COLUMNS))
     enriched_orders = orders.orders_with_customers(tables.shop_orders, tables.shop_customers)
     run_step(

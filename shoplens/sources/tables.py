@@ -8,6 +8,7 @@ Spark prune columns and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import SCHEMAS
 
@@ -46,3 +47,14 @@ class SourceTables:
         merged = dict(self._cache)
         merged.update(frames)
         return SourceTables(self.spark, self.source_dir, merged)
+
+
+def catalog_tables(spark: SparkSession, schema: str) -> SourceTables:
+    """The raw tables that the catalog holds under their own names in ``schema``, with declared types."""
+    held = {table.name for table in spark.catalog.listTables(schema)}
+
+    def typed(name: str) -> DataFrame:
+        columns = [F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[name]]
+        return spark.table(f"{schema}.{name}").select(*columns)
+
+    return SourceTables(spark, schema, {name: typed(name) for name in SCHEMAS if name in held})
