@@ -13,7 +13,9 @@ suffixes at marked positions are sorted, each with the bytes before it.
 3. Each partition sorts its suffixes, and the reversed bytes before them, by multikey
    quicksort. Two copies of a string that starts d bytes before the mark agree in
    d bytes to the left and ``length - d`` to the right, which the common prefix
-   lengths of sorted neighbours tell for all suffixes at once. No hash decides a match.
+   lengths of sorted neighbours tell for all suffixes at once.
+4. Leading bytes that very many different fragments share would fill one partition. The
+   strings in such fragments are counted by 128-bit hashes instead, over all tasks.
 """
 
 from __future__ import annotations
@@ -141,10 +143,36 @@ def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return [(int(part[0]), int(part[-1]) + length) for part in np.split(starts, cut)]
 
 
-def marked_texts(docs: DataFrame, length: int, lead: int, text_col: str, cells: int) -> DataFrame:
+def _counted_repeats(fragments: DataFrame, length: int) -> DataFrame:
+    """``(fragment, runs)`` for ``fragments`` with strings of ``length`` bytes that occur more than once among them."""
+
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            # A fragment has a few hundred strings, so a slice of the batch is read at a time.
+            for at in range(0, len(batch), 200):
+                part = batch.iloc[at : at + 200]
+                rows = [
+                    (xxhash.xxh3_128_digest(text[k : k + length]), fragment, k, copies)
+                    for fragment, copies, starts, text in zip(part["fragment"], part["copies"], part["starts"], part["bytes"])
+                    for k in range(starts)
+                ]
+                yield pd.DataFrame(rows, columns=["string", "fragment", "start", "copies"])
+
+    @F.pandas_udf("array<struct<begin:int,end:int>>")
+    def runs(starts: pd.Series) -> pd.Series:
+        return pd.Series([[{"begin": a, "end": b} for a, b in _runs(np.sort(some), length)] for some in starts], dtype=object)
+
+    found = fragments.select("fragment", "copies", "starts", "bytes").mapInPandas(strings, "string binary, fragment binary, start int, copies long")
+    repeated = found.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1")
+    hits = found.join(repeated, "string", "left_semi").groupBy("fragment").agg(F.collect_list("start").alias("starts"))
+    return hits.select("fragment", runs("starts").alias("runs"))
+
+
+def marked_texts(docs: DataFrame, length: int, lead: int, text_col: str, cells: int, crowd: int) -> DataFrame:
     """Every row of ``docs`` as ``row`` (without its text), ``text`` (as bytes), and the ``begins`` and ``ends`` of repeats.
 
-    Repeats may overlap, are in ascending order, and null where a text has none.
+    Repeats may overlap, are in ascending order, and null where a text has none. At most
+    ``crowd`` fragments with the same leading bytes are sorted together.
     """
     raw = F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")
     # Rows with equal texts lose the same bytes, so texts rather than ids are followed.
@@ -164,21 +192,25 @@ def marked_texts(docs: DataFrame, length: int, lead: int, text_col: str, cells:
             for text_key, text in zip(batch["text_key"], batch["text"]):
                 mark, first, last, value = marks.of(text)
                 some = may_repeat(value, bits, cells)
-                for m, a, b in zip(mark[some].tolist(), first[some].tolist(), last[some].tolist()):
+                leads = value[some].view(np.int64).tolist()
+                for m, a, b, leading in zip(mark[some].tolist(), first[some].tolist(), last[some].tolist(), leads):
                     part = text[a : b + length]
                     key = xxhash.xxh3_128_digest(part, m - a)
-                    rows.append((key, m - a, b - a + 1, part) if whole else (key, text_key, a))
+                    rows.append((key, leading, m - a, b - a + 1, part) if whole else (key, leading, text_key, a))
                 if len(rows) > 20_000:
                     yield pd.DataFrame(rows)
                     rows = []
             if rows:
                 yield pd.DataFrame(rows)
 
-    where = given.select("text_key", "text").mapInPandas(lambda b: fragments(b, False), "fragment binary, text_key long, start long")
-    what = given.select("text_key", "text").mapInPandas(lambda b: fragments(b, True), "fragment binary, mark int, starts int, bytes binary")
+    where = given.select("text_key", "text").mapInPandas(lambda b: fragments(b, False), "fragment binary, lead long, text_key long, start long")
+    what = given.select("text_key", "text").mapInPandas(lambda b: fragments(b, True), "fragment binary, lead long, mark int, starts int, bytes binary")
     # One row for each different fragment, combined before the shuffle.
-    different = what.groupBy("fragment").agg(F.count("*").alias("copies"), F.first(F.struct("mark", "starts", "bytes")).alias("f"))
-    different = different.select("fragment", "copies", "f.*").withColumn("leading", F.expr(f"substring(bytes, mark + 1, {lead})"))
+    different = what.groupBy("fragment").agg(F.count("*").alias("copies"), F.first(F.struct("lead", "mark", "starts", "bytes")).alias("f"))
+    different = different.select("fragment", "copies", "f.*")
+    # Each of them stands for more than ``crowd`` fragments, so they are few.
+    crowded = where.select("fragment", "lead").distinct().groupBy("lead").count().where(F.col("count") > crowd).select("lead").collect()
+    crowded = F.broadcast(docs.sparkSession.createDataFrame(crowded, "lead long")) if crowded else None
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame(columns=["fragment", "copies", "mark", "starts", "bytes"]), *batches])
@@ -192,12 +224,17 @@ def marked_texts(docs: DataFrame, length: int, lead: int, text_col: str, cells:
         ]
         yield pd.DataFrame({"fragment": rows["fragment"].to_numpy(), "runs": runs})
 
-    ranged = different.repartitionByRange("leading").drop("leading")
+    sortable = different.join(crowded, "lead", "left_anti") if crowded is not None else different
+    sortable = sortable.withColumn("leading", F.expr(f"substring(bytes, mark + 1, {lead})"))
+    ranged = sortable.repartitionByRange("leading").drop("leading", "lead")
     repeats = ranged.mapInPandas(sort, "fragment binary, runs array<struct<begin:int,end:int>>").where(F.size("runs") > 0)
+    if crowded is not None:
+        repeats = repeats.unionByName(_counted_repeats(different.join(crowded, "lead", "left_semi"), length))
     # Copies of a text have the same fragments at the same places; one of each is enough.
     shifted = lambda end: F.transform("runs", lambda run: run[end] + F.col("start"))
     removed = (
-        where.distinct()
+        where.drop("lead")
+        .distinct()
         .join(repeats, "fragment")
         .groupBy("text_key")
         .agg(F.sort_array(F.flatten(F.collect_list(F.arrays_zip(shifted("begin").alias("begin"), shifted("end").alias("end"))))).alias("runs"))
@@ -218,7 +255,13 @@ def _cut(text: bytes, begins: list[int] | None, ends: list[int] | None) -> tuple
 
 
 def drop_repeated_bytes(
-    docs: DataFrame, length: int = 400, lead: int = 100, text_col: str = "text", id_col: str = "doc_id", cells: int = 1 << 26
+    docs: DataFrame,
+    length: int = 400,
+    lead: int = 100,
+    text_col: str = "text",
+    id_col: str = "doc_id",
+    cells: int = 1 << 26,
+    crowd: int = 50_000,
 ) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of ``docs``.
 
@@ -234,11 +277,13 @@ def drop_repeated_bytes(
         rows = [(size, size - len(kept), spans, kept) for size, spans, kept in found]
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    marked = marked_texts(docs, length, lead, text_col, cells)
+    marked = marked_texts(docs, length, lead, text_col, cells, crowd)
     return marked.select(F.col("row")[id_col].alias("doc_id"), cut("text", "begins", "ends").alias("_cut")).select("doc_id", "_cut.*")
 
 
-def without_repeated_bytes(docs: DataFrame, length: int = 400, lead: int = 100, text_col: str = "text", cells: int = 1 << 26) -> DataFrame:
+def without_repeated_bytes(
+    docs: DataFrame, length: int = 400, lead: int = 100, text_col: str = "text", cells: int = 1 << 26, crowd: int = 50_000
+) -> DataFrame:
     """``docs`` with the same columns and rows, its texts without what :func:`drop_repeated_bytes` removes.
 
     A character that a cut goes through is left out. Null texts become empty.
@@ -249,4 +294,4 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400, lead: int = 100,
         return pd.Series([_cut(t, a, b)[1].decode("utf-8", "ignore") for t, a, b in zip(texts, begins, ends)], dtype=object)
 
     text = cut("text", "begins", "ends").alias(text_col)
-    return marked_texts(docs, length, lead, text_col, cells).select(*[text if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
+    return marked_texts(docs, length, lead, text_col, cells, crowd).select(*[text if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
