@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -64,6 +64,26 @@ class Item:
         return cls(item_id, words, sentences[-1] if sentences else words)
 
 
+def _passage_starts(item: Item) -> range:
+    return range(0, max(len(item.words) - STEP, 1), PASSAGE)
+
+
+def _groups(items: Iterator[Item], passages: int) -> Iterator[list[Item]]:
+    """``items`` with words, in groups of at most ``passages`` passages; a longer item has a group of its own."""
+    group, held = [], 0
+    for item in items:
+        if not item.words:
+            continue
+        size = len(_passage_starts(item))
+        if group and held + size > passages:
+            yield group
+            group, held = [], 0
+        group.append(item)
+        held += size
+    if group:
+        yield group
+
+
 @dataclass
 class Space:
     """Latent space of one group of benchmark items; ``axes`` has each term's weighted place in it.
@@ -128,7 +148,7 @@ def latent_space(docs: DataFrame, items: list[Item], rank: int) -> Space:
     weights = np.log((count + 1) / (passages_with + 1)) + 0.01
     rows, owners = [], []
     for number, item in enumerate(items):
-        for start in range(0, max(len(item.words) - STEP, 1), PASSAGE):
+        for start in _passage_starts(item):
             inside = [terms[w] for w in item.words[start : start + PASSAGE]]
             rows.append(np.bincount(inside, minlength=len(terms)) * weights)
             owners.append(number)
@@ -172,10 +192,10 @@ def benchmark_matches(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
-    cosine: float = 0.5,
+    cosine: float = 0.4,
     covered: float = 0.6,
     rank: int = 128,
-    items_per_pass: int = 500,
+    passages_per_pass: int = 250,
 ) -> DataFrame:
     """``(doc_id, item_id, common_share, answer_share)`` for each document that holds a benchmark item.
 
@@ -183,18 +203,17 @@ def benchmark_matches(
     reach ``covered``. Each document and item appear once. Items without an id or a word match
     nothing, nor do null and empty texts. Rows that repeat an id count as one document, and
     a row without an id can be reported with a null id. The benchmark is read in groups of
-    ``items_per_pass`` items, so what is sent to the tasks has a fixed bound.
+    ``passages_per_pass`` passages: with many more than ``rank``, short reworded items are missed.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, common_share double, answer_share double"
     given = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     usable = benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull()).select(item_col, item_text_col).distinct()
-    rows = usable.orderBy(item_col, item_text_col).toLocalIterator()
+    rows = (Item.of(*row) for row in usable.orderBy(item_col, item_text_col).toLocalIterator())
     result = spark.createDataFrame([], schema)
-    while group := [Item.of(*row) for row in islice(rows, items_per_pass)]:
-        if items := [item for item in group if item.words]:
-            sent = spark.sparkContext.broadcast((latent_space(given, items, rank), items))
-            result = result.unionByName(given.mapInPandas(_search(sent, cosine, covered), schema))
+    for items in _groups(rows, passages_per_pass):
+        sent = spark.sparkContext.broadcast((latent_space(given, items, rank), items))
+        result = result.unionByName(given.mapInPandas(_search(sent, cosine, covered), schema))
     return result.groupBy("doc_id", "item_id").agg(F.max("common_share").alias("common_share"), F.max("answer_share").alias("answer_share"))
 
 
