@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import additive, bpe, decision_list, decontamination, matrices, packing, repeated_bytes, repeated_windows, simhash, text_scores
+from shoplens.llm import additive, bpe, byte_pairs, decision_list, decontamination, matrices, merkle, packing, repeated_bytes, repeated_windows, simhash, text_scores, whitening
 from shoplens.llm import token_counts as counts
 from shoplens.sources.snapshots import ensure_checkpoint_dir
 
@@ -97,3 +97,39 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     scores = text_scores.score_texts(_table(spark, source_dir, "documents"), "crc32(cast(doc_id AS string)) % 10 != 0")
     held_out = F.coalesce(_remainder(10) == 0, F.lit(False)).alias("held_out")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merkle root and proof of every document, checked against copies of which half have lost their line breaks."""
+    docs = _table(spark, source_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.when(F.coalesce(_remainder(2) == 0, F.lit(False)), F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", merkle.leaf_digest([*fields, F.col("text")]).alias("leaf"), merkle.leaf_digest([*fields, altered]).alias("presented"))
+    checked = merkle.proofs(merkle.build(leaves, "doc_id", "source", "leaf", "presented"))
+    proof = F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256")
+    return checked.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector, and how well whitening worked."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", whitening.fixed_point("embedding", 64, 1_000_000).alias("vector"))
+    vectors = whitening.usable(vectors, "vector")
+    model = whitening.fit(vectors, "vector", 32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    error = whitening.identity_error(vectors, "vector", model)
+    return whitening.whiten(vectors, "vec_id", "vector", model).select(
+        F.col("id").alias("vec_id"), "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", "explained", F.lit(error).alias("identity_error")
+    )
+
+
+def encoded_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every text's token ids, and of the bytes that these ids decode to."""
+    ranks = byte_pairs.read_ranks(bpe.default_path("byte_bpe_multi_50k.tiktoken"))
+    encoded = _table(spark, source_dir, "documents").select("doc_id", byte_pairs.encoder(ranks)("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoder(ranks)("ids"), 256).alias("decoded_sha256"),
+    )
