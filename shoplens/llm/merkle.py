@@ -26,16 +26,24 @@ _LEVEL = 1 << 48
 # Levels of the tree over the groups' roots begin here.
 _UPPER = 64
 
-# Climbs one level per pass, by the parent that each node names. Digests are 32 bytes each.
+# Climbs two levels per pass, by the parents that the nodes name. Digests are 32 bytes each; ``below``
+# has those of a node's children and ``beside`` those of its own run, null at the root.
 CLIMB_SQL = """
 WITH RECURSIVE climb (row, height, parent, slot, folded, siblings, subroot) MAX RECURSION LEVEL 128 AS (
   SELECT row, 0, parent, slot, presented, CAST(NULL AS BINARY), CAST(NULL AS BINARY) FROM {leaves}
   UNION ALL
-  SELECT c.row, c.height + 1, n.parent, n.slot,
-         unhex(sha2(lower(hex(concat(substring(n.below, 1, 32 * c.slot), c.folded, substring(n.below, 32 * c.slot + 33)))), 256)),
-         concat(substring(n.below, 1, 32 * c.slot), substring(n.below, 32 * c.slot + 33)),
-         n.subroot
-  FROM climb c JOIN {nodes} n ON c.parent = n.node
+  SELECT row, height + 1, parent, slot,
+         CASE WHEN beside IS NULL THEN folded
+              ELSE unhex(sha2(lower(hex(concat(substring(beside, 1, 32 * place), folded, substring(beside, 32 * place + 33)))), 256)) END,
+         CASE WHEN beside IS NULL THEN passed
+              ELSE concat(passed, substring(beside, 1, 32 * place), substring(beside, 32 * place + 33)) END,
+         subroot
+  FROM (
+    SELECT c.row, c.height, n.parent, n.slot, n.beside, n.place, n.subroot,
+           unhex(sha2(lower(hex(concat(substring(n.below, 1, 32 * c.slot), c.folded, substring(n.below, 32 * c.slot + 33)))), 256)) AS folded,
+           concat(substring(n.below, 1, 32 * c.slot), substring(n.below, 32 * c.slot + 33)) AS passed
+    FROM climb c JOIN {nodes} n ON c.parent = n.node
+  )
 )
 SELECT row, height, folded, siblings, subroot FROM climb LIMIT ALL
 """
@@ -137,8 +145,13 @@ def build(rows: DataFrame, order_col: str, group_col: str, digest_col: str, pres
     over = tops.select(F.lit(0).cast("long").alias("tree"), F.lit(0).cast("long").alias("rank"), F.lit(count).cast("long").alias("size"), F.col("rank").alias("place"), "digest")
     upper = _levels(over, _UPPER, count, count, folder)
     root = spark.read.parquet(upper[-1]).first()["digest"] if upper else tops.first()["digest"]
-    nodes = spark.read.parquet(*paths, *upper) if paths or upper else None
-    return Manifest(leaves, nodes, bytes(root).hex())
+    if not paths and not upper:
+        return Manifest(leaves, None, bytes(root).hex())
+    nodes = spark.read.parquet(*paths, *upper)
+    own = nodes.select("node", "below", F.col("parent").alias("_over"), F.col("slot").alias("place"), F.col("subroot").alias("_own_subroot"))
+    over = nodes.select(F.col("node").alias("_over"), F.col("below").alias("beside"), "parent", "slot", "subroot")
+    linked = own.join(over, "_over", "left").withColumn("subroot", F.coalesce("_own_subroot", "subroot")).drop("_over", "_own_subroot")
+    return Manifest(leaves, _stored(linked, f"{folder}/nodes"), bytes(root).hex())
 
 
 def proofs(manifest: Manifest) -> DataFrame:
@@ -162,7 +175,7 @@ def proofs(manifest: Manifest) -> DataFrame:
             F.max("subroot").alias("subroot"),
             F.sort_array(F.collect_list(F.when(F.length("siblings") > 0, F.struct("height", "siblings")))).alias("_passed"),
         )
-        # A run of two siblings is 64 bytes.
+        # Siblings of one pass are joined, 32 bytes each.
         each = "flatten(transform(_passed, p -> transform(sequence(0, length(p.siblings) div 32 - 1), k -> lower(hex(substring(p.siblings, 32 * k + 1, 32))))))"
         climbed = manifest.leaves.join(paths.withColumn("siblings", F.expr(each)), "row")
     return climbed.select(
