@@ -10,10 +10,10 @@ lines of Chinese or of one repeated sign, is one very long word to this kind of
 from __future__ import annotations
 
 import base64
-from collections import defaultdict
+from array import array
 from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,47 +40,53 @@ def merge(word: bytes, ranks: dict[bytes, int], longest: int) -> list[int]:
     """
     if word in ranks:
         return [ranks[word]]
-    size = len(word)
-    after = list(range(1, size + 1))  # where the token that begins here ends
+    size, find = len(word), ranks.get
+    after = list(range(1, size + 2))  # where the token that begins here ends
     before = list(range(-1, size))  # where the token to the left begins
-    waiting = [-1] * size  # rank of the pair that begins here
-    buckets: defaultdict[int, list[int]] = defaultdict(list)
-    upper, lower = 0, defaultdict(int)
+    waiting: list[int | None] = [None] * size  # rank of the pair that begins here
+    buckets: dict[int, list[int]] = {}  # by rank: places in a heap, leftmost first
+    upper, lower = 0, {}  # bitmap of the ranks in use: one bit for each word of the lower level
+
+    def put(rank: int, start: int) -> None:
+        nonlocal upper
+        if rank in buckets:
+            heappush(buckets[rank], start)
+            return
+        buckets[rank] = [start]
+        part = rank // _WIDTH
+        lower[part] = lower.get(part, 0) | 1 << rank % _WIDTH
+        upper |= 1 << part
+
     for start in range(size - 1):
-        rank = ranks.get(word[start : start + 2], -1)
-        if rank >= 0:
-            waiting[start] = rank
-            buckets[rank].append(start)
-    for rank in buckets:
-        lower[rank // _WIDTH] |= 1 << rank % _WIDTH
-        upper |= 1 << rank // _WIDTH
+        rank = waiting[start] = find(word[start : start + 2])
+        if rank is not None:
+            put(rank, start)
     while upper:
         part = (upper & -upper).bit_length() - 1
-        rank = part * _WIDTH + (lower[part] & -lower[part]).bit_length() - 1
+        bits = lower[part]
+        rank = part * _WIDTH + (bits & -bits).bit_length() - 1
         bucket = buckets[rank]
         start = heappop(bucket)
         if not bucket:
-            lower[part] ^= 1 << rank % _WIDTH
-            if not lower[part]:
-                upper ^= 1 << part
+            del buckets[rank]
+            lower[part] = bits = bits & bits - 1
+            if not bits:
+                upper &= upper - 1
         if waiting[start] != rank:
             continue
         middle = after[start]
         end = after[start] = after[middle]
-        waiting[middle] = -1
-        if end < size:
-            before[end] = start
-        for left, right in ((before[start], end), (start, after[end] if end < size else size + 1)):
-            if left < 0 or right > size:
-                if left == start:
-                    waiting[start] = -1
-                continue
-            new = ranks.get(word[left:right], -1) if right - left <= longest else -1
-            waiting[left] = new
-            if new >= 0:
-                heappush(buckets[new], left)
-                lower[new // _WIDTH] |= 1 << new % _WIDTH
-                upper |= 1 << new // _WIDTH
+        waiting[middle] = None
+        before[end] = start
+        right = after[end]
+        rank = waiting[start] = find(word[start:right]) if right <= size and right - start <= longest else None
+        if rank is not None:
+            put(rank, start)
+        if start:
+            left = before[start]
+            rank = waiting[left] = find(word[left:end]) if end - left <= longest else None
+            if rank is not None:
+                put(rank, left)
     ids, start = [], 0
     while start < size:
         ids.append(ranks[word[start : after[start]]])
@@ -89,15 +95,15 @@ def merge(word: bytes, ranks: dict[bytes, int], longest: int) -> list[int]:
 
 
 class WordIds(dict):
-    """Ids of words, remembered while all words together have at most ``limit`` characters."""
+    """Ids of words as 32-bit integers, remembered while all words together have at most ``limit`` characters."""
 
     def __init__(self, ranks: dict[bytes, int], limit: int = 20_000_000) -> None:
         super().__init__()
         self.ranks, self.longest = ranks, max(map(len, ranks))
         self.limit, self.held = limit, 0
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = merge(word.encode(), self.ranks, self.longest)
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", merge(word.encode(), self.ranks, self.longest)).tobytes()
         self.held += len(word)
         if self.held > self.limit:
             self.clear()
@@ -116,9 +122,9 @@ def encoder(ranks: dict[bytes, int], split: str = SPLIT) -> Callable[[str], Colu
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words, ids_of = regex.compile(split).findall, WordIds(ranks).__getitem__
         for texts in batches:
-            ids = [np.fromiter(chain.from_iterable(map(ids_of, words(text.as_py() or ""))), np.int32) for text in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32)))
+            ids = [b"".join(map(ids_of, words(text.as_py() or ""))) for text in texts]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     return encode
 
@@ -130,6 +136,8 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[str], Column]:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token_of = {rank: token for token, rank in ranks.items()}.__getitem__
         for lists in batches:
-            yield pa.array([b"".join(map(token_of, ids.values.to_pylist() if ids.is_valid else ())) for ids in lists], pa.binary())
+            lists = lists.fill_null([])
+            ids, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
+            yield pa.array([b"".join(map(token_of, ids[a:b].tolist())) for a, b in pairwise(ends)], pa.binary())
 
     return decode

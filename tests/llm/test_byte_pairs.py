@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from array import array
 
 import pytest
 import tiktoken
@@ -46,4 +47,4 @@ def test_merge_order():
 def test_forgetful_memory(ranks, library):
     words = byte_pairs.WordIds(ranks, limit=10)
     for word in ["unbelievable", "words", "words", "strange"]:
-        assert words[word] == library.encode_ordinary(word) and len(words) <= 2
+        assert array("i", words[word]).tolist() == library.encode_ordinary(word) and len(words) <= 2
