@@ -14,7 +14,7 @@ import hashlib
 import re
 
 from shoplens.operators.hierarchy import full_paths
-from shoplens.plans import activity, catalog, checks, ledger, orders, reports, search
+from shoplens.plans import activity, baskets, catalog, checks, ledger, orders, reports, search, suggestions
 from shoplens.sources import snapshots
 from shoplens.sources.tables import SourceTables
 
@@ -426,3 +426,29 @@ def repeat_buyer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_revenue_by_depth(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return reports.category_revenue_by_depth(ledger.ledger_lines(t), t.categories)
+
+
+def frequently_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return baskets.frequently_bought_together(t.purchase_lines, t.purchases, t.products)
+
+
+def price_change_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return baskets.price_change_events(t.purchase_lines, t.purchases, t.products)
+
+
+def buyer_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return baskets.buyer_recommendations(t.purchase_lines, t.purchases, t.buyers, t.products)
+
+
+def listing_category_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return suggestions.listing_category_suggestions(t.products, t.categories)
+
+
+def search_quality_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Search for every captioned listing by its own name, against the stored chunk vectors."""
+    t = _tables(spark, source_dir)
+    return search.search_quality_check(t.products, t.product_captions, _chunk_vectors(spark, source_dir))
