@@ -354,39 +354,34 @@ def _work_dir(spark: SparkSession, source_dir: str, name: str) -> str:
 
 def ledger_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read lines and purchases as streams until caught up; return the stored ledger."""
-    from shoplens.streaming.ledger_stream import run_ledger_stream, table_stream
-
-    name = table_name(source_dir, "ledger_stream")
-    query = run_ledger_stream(
-        table_stream(spark, source_dir, "purchase_lines"),
-        table_stream(spark, source_dir, "purchases"),
-        _tables(spark, source_dir),
-        _work_dir(spark, source_dir, "ledger_stream_work"),
-        name,
-    )
-    query.awaitTermination()
-    stored = snapshots.read_published_set(spark, name, ["ledger"])
+    from shoplens.streaming.ledger_stream import follow_masters, run_ledger_stream, table_stream
+
+    name, work = table_name(source_dir, "ledger_stream"), _work_dir(spark, source_dir, "ledger_stream_work")
+    masters = _tables(spark, source_dir)
+    lines, purchases = (table_stream(spark, source_dir, n) for n in ("purchase_lines", "purchases"))
+    run_ledger_stream(lines, purchases, masters, work, name).awaitTermination()
     # Without any input row no batch has run yet, and the ledger is empty.
-    return stored["ledger"] if stored else _ledger(spark, source_dir)
+    if snapshots.current_path(spark, name) is None:
+        return _ledger(spark, source_dir)
+    return follow_masters(masters, work, name).ledger
 
 
 def monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly totals kept current from the line and purchase streams."""
-    from shoplens.streaming.ledger_stream import table_stream
+    from shoplens.streaming.ledger_stream import follow_masters, table_stream
     from shoplens.streaming.monthly_sales_stream import run_monthly_sales_stream
 
-    monthly = table_name(source_dir, "monthly_sales_stream")
-    query = run_monthly_sales_stream(
-        table_stream(spark, source_dir, "purchase_lines"),
-        table_stream(spark, source_dir, "purchases"),
-        _tables(spark, source_dir),
-        _work_dir(spark, source_dir, "monthly_sales_stream_work"),
-        table_name(source_dir, "monthly_sales_stream_ledger"),
-        monthly,
-    )
-    query.awaitTermination()
+    ledger_name, monthly = (table_name(source_dir, n) for n in ("monthly_sales_stream_ledger", "monthly_sales_stream"))
+    masters, work = _tables(spark, source_dir), _work_dir(spark, source_dir, "monthly_sales_stream_work")
+    lines, purchases = (table_stream(spark, source_dir, n) for n in ("purchase_lines", "purchases"))
+    run_monthly_sales_stream(lines, purchases, masters, work, ledger_name, monthly).awaitTermination()
     stored = snapshots.read_published(spark, monthly)
-    return stored if stored is not None else monthly_ledger_sales(spark, source_dir)
+    if stored is None:
+        return monthly_ledger_sales(spark, source_dir)
+    refreshed = follow_masters(masters, work, ledger_name)
+    if refreshed.mode == "unchanged":
+        return stored
+    return snapshots.publish(reports.monthly_ledger_sales(refreshed.ledger), monthly)
 
 
 def answer_questions_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -137,3 +137,49 @@ def read_published_set(spark: SparkSession, name: str, parts: list[str], root: s
     if not path:
         return None
     return {part: spark.read.parquet(f"{path}/{part}") for part in parts}
+
+
+_PARTS_SCHEMA = "part string, path string"
+
+
+def publish_parts(
+    spark: SparkSession,
+    name: str,
+    frames: dict[str, DataFrame],
+    kept: dict[str, str],
+    partitioned: dict[str, str] | None = None,
+    root: str | None = None,
+) -> dict[str, str]:
+    """Make a new version of ``name`` from newly written frames and parts ``kept`` from earlier versions.
+
+    Returns the path of every part. A frame named in ``partitioned`` gives one part per value
+    of that integer column, named ``<frame>/<value>``. The version becomes current only once
+    everything is written, and parts of earlier versions stay where they are.
+    """
+    base = output_root(spark, root)
+    version = new_version()
+    path = f"{base}/{name}/v-{version}"
+    parts = dict(kept)
+    for part, df in frames.items():
+        column = (partitioned or {}).get(part)
+        if column is None:
+            df.write.parquet(f"{path}/{part}")
+            parts[part] = f"{path}/{part}"
+            continue
+        df.repartition(column).write.partitionBy(column).parquet(f"{path}/{part}")
+        found = spark.read.schema(df.schema).parquet(f"{path}/{part}").select(column).distinct().collect()
+        parts |= {f"{part}/{r[0]}": f"{path}/{part}/{column}={r[0]}" for r in found}
+    spark.createDataFrame(list(parts.items()), _PARTS_SCHEMA).coalesce(1).write.parquet(f"{path}/_parts")
+    _record(spark, base, name, version, path)
+    return parts
+
+
+def published_parts(spark: SparkSession, name: str, root: str | None = None) -> dict[str, str] | None:
+    """The path of every part of the current version, or None if :func:`publish_parts` didn't write it."""
+    path = current_path(spark, name, root)
+    try:
+        return {r["part"]: r["path"] for r in spark.read.schema(_PARTS_SCHEMA).parquet(f"{path}/_parts").collect()} if path else None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
