@@ -30,9 +30,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return simhash.drop_near_duplicates(docs)
 
 
+# Fifty words of four letters and a space each.
+PASSAGE_BYTES = 250
+
+
 def unrepeated_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without long passages that occur more than once."""
-    return repeated_bytes.without_repeated_bytes(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """All documents, without passages of about fifty words that occur more than once."""
+    return repeated_bytes.without_repeated_bytes(docs, length=PASSAGE_BYTES, lead=60).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
