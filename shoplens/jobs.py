@@ -14,7 +14,7 @@ import hashlib
 import re
 
 from shoplens.operators.hierarchy import full_paths
-from shoplens.plans import activity, baskets, catalog, checks, ledger, orders, reports, search, suggestions
+from shoplens.plans import activity, baskets, catalog, checks, demand, ledger, orders, release, reports, search, suggestions
 from shoplens.sources import snapshots
 from shoplens.sources.tables import SourceTables
 
@@ -41,8 +41,9 @@ def _publisher(source_dir: str):
     return publish
 
 
-def _ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ledger.purchase_ledger(_tables(spark, source_dir))
+def _ledger(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """The ledger, or only the named columns of it with the joins that they need."""
+    return ledger.ledger_lines(_tables(spark, source_dir), columns=columns or ledger.LEDGER_COLUMNS)
 
 
 # ---------------------------------------------------------------- ledger family
@@ -114,53 +115,53 @@ def product_key_price_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_ledger_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_ledger_sales(_ledger(spark, source_dir))
+    return reports.monthly_ledger_sales(_ledger(spark, source_dir, "purchased_at", "amount", "total_price", "is_discount", "discount_amount"))
 
 
 def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.category_sales(_ledger(spark, source_dir))
+    return reports.category_sales(_ledger(spark, source_dir, "category_level_1", "category_level_2", "total_price", "user_id_hash"))
 
 
 def region_age_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.region_age_sales(_ledger(spark, source_dir))
+    return reports.region_age_sales(_ledger(spark, source_dir, "region_name", "age_category", "total_price", "user_id_hash", "discount_amount"))
 
 
 def site_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.site_store_sales(_ledger(spark, source_dir))
+    return reports.site_store_sales(_ledger(spark, source_dir, "ec_site_name", "store_name", "total_price", "discount_amount"))
 
 
 def discount_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.discount_share_by_category(_ledger(spark, source_dir))
+    return reports.discount_share_by_category(_ledger(spark, source_dir, "category_level_1", "is_discount"))
 
 
 def discount_signal_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.discount_signal_agreement(_ledger(spark, source_dir))
+    return reports.discount_signal_agreement(_ledger(spark, source_dir, "is_discount", "discount_amount"))
 
 
 def top_discounted_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_discounted_product_keys(_ledger(spark, source_dir))
+    return reports.top_discounted_product_keys(_ledger(spark, source_dir, "item_url", "item_name", "discount_amount"))
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_products_per_category(_ledger(spark, source_dir))
+    return reports.top_products_per_category(_ledger(spark, source_dir, "category_level_1", "item_url", "item_name", "total_price"))
 
 
 def buyer_purchase_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.buyer_purchase_summary(_ledger(spark, source_dir))
+    return reports.buyer_purchase_summary(_ledger(spark, source_dir, "user_id_hash", "purchased_id", "purchased_at", "total_price"))
 
 
 def ledger_duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ledger_duplicate_ids(_ledger(spark, source_dir))
+    return reports.ledger_duplicate_ids(_ledger(spark, source_dir, "id"))
 
 
 def discount_keyword_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return reports.discount_keyword_hits(t.products, ledger.purchase_ledger(t))
+    return reports.discount_keyword_hits(t.products, ledger.ledger_lines(t, columns=["item_name"]))
 
 
 def category_subtree_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return reports.category_subtree_sales(ledger.ledger_lines(t), t.categories)
+    return reports.category_subtree_sales(ledger.ledger_lines(t, columns=["category_id", "total_price"]), t.categories)
 
 
 # ---------------------------------------------------------------- purchases and orders
@@ -420,7 +421,7 @@ def repeat_buyer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_revenue_by_depth(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return reports.category_revenue_by_depth(ledger.ledger_lines(t), t.categories)
+    return reports.category_revenue_by_depth(ledger.ledger_lines(t, columns=["category_id", "total_price"]), t.categories)
 
 
 def frequently_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -447,3 +448,17 @@ def search_quality_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Search for every captioned listing by its own name, against the stored chunk vectors."""
     t = _tables(spark, source_dir)
     return search.search_quality_check(t.products, t.product_captions, _chunk_vectors(spark, source_dir))
+
+
+def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.price_elasticity(_ledger(spark, source_dir, *demand.ELASTICITY_COLUMNS))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return demand.demand_forecast(t.purchase_lines, t.purchases, t.products)
+
+
+def anonymous_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the ledger for outsiders; the secret behind its buyer codes is not kept."""
+    return _publisher(source_dir)(release.anonymous_ledger(_ledger(spark, source_dir)), "anonymous_ledger")

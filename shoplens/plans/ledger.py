@@ -27,6 +27,8 @@ gathers a hot key in one task because it is combined map-side.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,6 +84,21 @@ LEDGER_COLUMNS: list[str] = [
 ]
 
 
+STORE_COLUMNS = {"store_name", "ec_site_name"}
+BUYER_COLUMNS = {
+    "user_id_hash",
+    "gender_name",
+    "age",
+    "age_decade",
+    "state_name",
+    "region_name",
+    "age_category",
+    "marriage_status",
+    "profession_name",
+    "occupation_name",
+}
+
+
 # ---------------------------------------------------------------- listings
 
 
@@ -127,32 +144,31 @@ def store_dimension(stores: DataFrame, ec_sites: DataFrame) -> DataFrame:
     )
 
 
-def item_dimension(products: DataFrame, stores: DataFrame, ec_sites: DataFrame, categories: DataFrame) -> DataFrame:
+def item_dimension(products: DataFrame, categories: DataFrame, store_dim: DataFrame | None) -> DataFrame:
     """One row per listing with everything the ledger needs from the catalogue.
 
+    Without ``store_dim`` (see :func:`store_dimension`) the store columns are left out.
+
     Stores and category levels are joined at catalogue grain. Spark plans the
     store join from the stores table's file size (broadcast below its
     threshold, a shuffle join above). The category levels come from
     self-joins whose size Spark cannot estimate, so they are broadcast only
     after counting the category table.
     """
-    st = store_dimension(stores, ec_sites).withColumnRenamed("store_id", "_st_id")
     levels = category_levels(categories).withColumnRenamed("category_id", "_cat_id")
     levels = broadcast_if_small(levels, measured=categories)
-    return (
-        products.join(st, F.col("store_id") == F.col("_st_id"), "left")
-        .join(levels, F.col("category_id") == F.col("_cat_id"), "left")
-        .select(
-            "item_id",
-            "item_name",
-            "item_url",
-            "category_id",
-            "store_name",
-            "ec_site_name",
-            *[f"category_level_{n}" for n in range(1, 5)],
-            has_discount_keyword("item_name").alias("is_discount"),
-            product_key("item_url", "item_name").alias("product_key"),
-        )
+    items = products.join(levels, F.col("category_id") == F.col("_cat_id"), "left")
+    if store_dim is not None:
+        items = items.join(store_dim.withColumnRenamed("store_id", "_st_id"), F.col("store_id") == F.col("_st_id"), "left")
+    return items.select(
+        "item_id",
+        "item_name",
+        "item_url",
+        "category_id",
+        *(sorted(STORE_COLUMNS) if store_dim is not None else []),
+        *[f"category_level_{n}" for n in range(1, 5)],
+        has_discount_keyword("item_name").alias("is_discount"),
+        product_key("item_url", "item_name").alias("product_key"),
     )
 
 
@@ -249,6 +265,7 @@ def ledger_lines(
     categorized_only: bool = True,
     key_max: DataFrame | None = None,
     lines: DataFrame | None = None,
+    columns: Collection[str] | None = None,
 ) -> DataFrame:
     """Ledger rows plus helper keys (item_id, category_id, user_id, product_key).
 
@@ -257,23 +274,33 @@ def ledger_lines(
     peak price per product key when it is already known (default:
     computed over all lines); ``lines`` restricts which purchase lines are
     enriched (default: all of them), without changing the peak prices.
+
+    With ``columns`` only these are returned. Tables that serve none of them are neither read
+    nor joined: ids are unique in the master tables, so their joins never change the rows.
     """
-    items = item_dimension(tables.products, tables.stores, tables.ec_sites, tables.categories)
-    key_max = key_max if key_max is not None else product_key_maxima(tables)
-    # Lines of unknown listings never carry a top-level category, so only the
-    # uncategorized view needs the NULL-key group's maximum for them.
-    null_max = F.lit(None) if categorized_only else null_group_max(key_max)
-    km = key_max.select(F.col("product_key").alias("_km_key"), "max_unit_price")
+    wanted = lambda some: columns is None or not set(some).isdisjoint(columns)
+    items = item_dimension(
+        tables.products, tables.categories, store_dimension(tables.stores, tables.ec_sites) if wanted(STORE_COLUMNS) else None
+    )
+    max_price = F.lit(None)
+    if wanted({"discount_amount"}):
+        key_max = key_max if key_max is not None else product_key_maxima(tables)
+        # Lines of unknown listings never carry a top-level category, so only the
+        # uncategorized view needs the NULL-key group's maximum for them.
+        null_max = F.lit(None) if categorized_only else null_group_max(key_max)
+        km = key_max.select(F.col("product_key").alias("_km_key"), "max_unit_price")
+        items = items.join(km, F.col("product_key").eqNullSafe(F.col("_km_key")), "left").drop("_km_key")
+        max_price = F.when(F.col("_item_known"), F.col("max_unit_price")).otherwise(null_max)
     items = (
-        items.join(km, F.col("product_key").eqNullSafe(F.col("_km_key")), "left")
-        .drop("_km_key")
-        .withColumn("_item_known", F.lit(True))
+        items.withColumn("_item_known", F.lit(True))
         .withColumnRenamed("item_id", "_dim_item")
         .withColumnRenamed("category_id", "_dim_category")
     )
 
-    buyers = buyer_dimension(tables.buyers, tables.state_regions, bands).withColumnRenamed("user_id", "user_id_hash")
-    purchases = tables.purchases.join(buyers, F.col("user_id") == F.col("user_id_hash"), "left")
+    purchases = tables.purchases
+    if wanted(BUYER_COLUMNS):
+        buyers = buyer_dimension(tables.buyers, tables.state_regions, bands).withColumnRenamed("user_id", "user_id_hash")
+        purchases = purchases.join(buyers, F.col("user_id") == F.col("user_id_hash"), "left")
 
     lines = (lines if lines is not None else tables.purchase_lines).select(
         "purchase_item_id",
@@ -286,45 +313,23 @@ def ledger_lines(
     joined = with_tx.join(items, F.col("item_id") == F.col("_dim_item"), "left")
     if categorized_only:
         joined = joined.where(F.col("category_level_1").isNotNull())
-    max_price = F.when(F.col("_item_known"), F.col("max_unit_price")).otherwise(null_max)
-    return joined.select(
-        F.col("purchase_item_id").alias("id"),
-        F.col("purchase_id").alias("purchased_id"),
-        "purchased_at",
-        "ec_site_name",
-        F.col("_unit_price").alias("unit_price"),
-        F.col("_amount").alias("amount"),
-        line_total("_unit_price", "_amount").alias("total_price"),
-        "user_id_hash",
-        "item_name",
-        "item_url",
-        "destination_postal_code",
-        "store_name",
-        "gender_name",
-        "age",
-        "age_decade",
-        "state_name",
-        "region_name",
-        "age_category",
-        "marriage_status",
-        "profession_name",
-        "occupation_name",
-        "category_level_1",
-        "category_level_2",
-        "category_level_3",
-        "category_level_4",
-        F.coalesce(F.col("is_discount"), F.lit(False)).alias("is_discount"),
-        discount_amount(max_price, "_unit_price", "_amount").alias("discount_amount"),
-        "item_id",
-        F.col("_dim_category").alias("category_id"),
-        "user_id",
-        "product_key",
-    )
+    computed = {
+        "id": F.col("purchase_item_id"),
+        "purchased_id": F.col("purchase_id"),
+        "unit_price": F.col("_unit_price"),
+        "amount": F.col("_amount"),
+        "total_price": line_total("_unit_price", "_amount"),
+        "is_discount": F.coalesce(F.col("is_discount"), F.lit(False)),
+        "discount_amount": discount_amount(max_price, "_unit_price", "_amount"),
+        "category_id": F.col("_dim_category"),
+    }
+    shown = columns if columns is not None else [*LEDGER_COLUMNS, "item_id", "category_id", "user_id", "product_key"]
+    return joined.select(*[computed.get(name, F.col(name)).alias(name) for name in shown])
 
 
 def purchase_ledger(tables, bands: DataFrame | None = None) -> DataFrame:
     """The 27-column purchase ledger, in its fixed column order."""
-    return ledger_lines(tables, bands).select(*LEDGER_COLUMNS)
+    return ledger_lines(tables, bands, columns=LEDGER_COLUMNS)
 
 
 # ---------------------------------------------------------------- price history and segments

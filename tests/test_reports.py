@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shoplens import jobs
 from shoplens.plans import ledger, reports
 from shoplens.plans import reports_sql as sql
 from shoplens.sources.tables import SourceTables
@@ -76,3 +77,23 @@ def test_data_tests_catch_damaged_rows(spark):
         "accepted_values_is_discount": (0, True),
         "no_null_category_level_1": (1, False),
     }
+
+
+REPORTS = {
+    "monthly_ledger_sales": sql.MONTHLY_LEDGER_SALES_SQL,
+    "category_sales": sql.CATEGORY_SALES_SQL,
+    "site_store_sales": sql.SITE_STORE_SALES_SQL,
+    "discount_share_by_category": sql.DISCOUNT_SHARE_BY_CATEGORY_SQL,
+    "top_products_per_category": sql.TOP_PRODUCTS_PER_CATEGORY_SQL,
+    "discount_keyword_hits": sql.DISCOUNT_KEYWORD_HITS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_that_skip_joins(spark, odd, duck_odd, name):
+    assert_same(getattr(jobs, name)(spark, odd), duck_odd, REPORTS[name])
+
+
+def test_reports_read_only_what_they_show(spark, sf001):
+    files = {path.rsplit("/", 1)[-1] for path in jobs.discount_share_by_category(spark, sf001).inputFiles()}
+    assert files == {"purchase_lines.parquet", "purchases.parquet", "products.parquet", "categories.parquet"}
