@@ -14,7 +14,8 @@ import hashlib
 import re
 
 from shoplens.operators.hierarchy import full_paths
-from shoplens.plans import activity, baskets, catalog, checks, demand, ledger, orders, release, reports, search, suggestions
+from shoplens.plans import activity, baskets, catalog, checks, demand, ledger, matching, orders, release, reports, search, suggestions
+from shoplens.plans import hybrid_search as hybrid
 from shoplens.sources import snapshots
 from shoplens.sources.tables import SourceTables
 
@@ -462,3 +463,15 @@ def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def anonymous_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the ledger for outsiders; the secret behind its buyer codes is not kept."""
     return _publisher(source_dir)(release.anonymous_ledger(_ledger(spark, source_dir)), "anonymous_ledger")
+
+
+def cross_store_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return matching.cross_store_prices(t.products, t.purchase_lines, t.purchases)
+
+
+def hybrid_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Search captions by wording, and by the stored chunk vectors."""
+    t = _tables(spark, source_dir)
+    vectors = search.embed_questions(t.shopper_questions)
+    return hybrid.hybrid_search(t.shopper_questions, vectors, t.product_captions, _chunk_vectors(spark, source_dir))
