@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.sketch import may_repeat, repeated_cells
 from shoplens.llm.words import WordHashes, sequence_hashes, sliding_minimum
+from shoplens.sources.snapshots import ensure_checkpoint_dir
+
 
 def _representatives(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each window the smallest hash of a word sequence of half its width inside it."""
@@ -72,7 +74,10 @@ def drop_repeated_windows(
                 yield pd.DataFrame(dict(zip(("doc_id", "window", "place"), map(np.concatenate, zip(*found)))))
 
     windows = named.mapInPandas(candidates, "doc_id long, window long, place long")
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"))
+    first = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    # Written out, so that a window with very many rows can be joined by several tasks; most candidates end here.
+    ensure_checkpoint_dir(docs.sparkSession)
+    first = first.where("first_id < last_id").select("window", "first_id").checkpoint(eager=True)
     later = windows.join(first, "window").where(F.col("doc_id") > F.col("first_id"))
     checksum = F.shiftrightunsigned("place", 32)
     starts = later.groupBy("doc_id", checksum.alias("checksum")).agg(

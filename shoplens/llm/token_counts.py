@@ -4,10 +4,15 @@ A unigram tokenizer cuts a text into the pieces with the highest total score. To
 count them, only the best score and the number of pieces up to each character are
 carried along. An Aho-Corasick automaton names all vocabulary pieces that end at a
 character in one pass over the text.
+
+Vocabulary files of merge tokenizers hold the order in which pieces were merged, and no
+probabilities. Pieces merged early are frequent ones, so the piece in place ``r`` is given the
+probability ``1 / r`` (Zipf's law), scaled to a sum of one.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -20,10 +25,25 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # Below the worst piece, as the tokenizer scores a character that no piece covers.
 UNKNOWN_PENALTY = 10.0
+# The score of pieces that a merge vocabulary lists but never merges.
+RULED_OUT = -1e9
+
+
+def piece_scores(processor: sentencepiece.SentencePieceProcessor) -> dict[str, float]:
+    """Log-probability of every piece but control, unknown and byte pieces."""
+    p = processor
+    ids = [i for i in range(p.get_piece_size()) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i))]
+    scores = {p.id_to_piece(i): p.get_score(i) for i in ids}
+    if any(score not in (-place, RULED_OUT) for place, score in enumerate(scores.values())):
+        return scores
+    total = math.log(sum(1 / place for place in range(1, len(scores) + 1)))
+    return {
+        piece: score if score == RULED_OUT else -math.log(place) - total for place, (piece, score) in enumerate(scores.items(), 1)
+    }
 
 
 class PieceCounter:
-    """Piece count and total score of a text, with a sentencepiece vocabulary read as a unigram model.
+    """Piece count and total log-probability of a text, with a sentencepiece vocabulary as a unigram model.
 
     Ties go the tokenizer's way: of equally good ways to reach a character, the one with the
     longest last piece wins, and a known piece wins over an unknown character.
@@ -32,8 +52,7 @@ class PieceCounter:
     def __init__(self, model: bytes, remembered: int = 500_000) -> None:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         p, self.automaton = self.processor, ahocorasick.Automaton()
-        special = lambda i: p.is_control(i) or p.is_unknown(i) or p.is_byte(i)
-        scores = {p.id_to_piece(i): p.get_score(i) for i in range(p.get_piece_size()) if not special(i)}
+        scores = piece_scores(p)
         for piece, score in scores.items():
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
