@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.grams import characters, runs
+from shoplens.functions.grams import runs
 from shoplens.functions.numbers import parse_number
 from shoplens.functions.text import canonical_name
 from shoplens.operators.set_similarity import similar_sets
@@ -37,7 +37,7 @@ def cross_store_prices(products: DataFrame, lines: DataFrame, purchases: DataFra
     names = offers.groupBy("text").agg(F.min("item_id").alias("name")).checkpoint(eager=True)
     offers = offers.join(names, "text").select("item_id", "store_id", "price", "name").checkpoint(eager=True)
 
-    grams = names.withColumn("letters", characters("text")).select("name", F.array_distinct(runs("letters", RUN_LENGTH)).alias("runs"))
+    grams = names.select("name", F.array_distinct(runs("text", RUN_LENGTH)).alias("runs"))
     near = similar_sets(grams, "name", "runs", percent).checkpoint(eager=True)
     own = names.select("name", F.col("name").alias("other"))
     links = own.union(near.select("a", "b")).union(near.select("b", "a"))
