@@ -16,6 +16,9 @@ suffixes at marked positions are sorted, each with the bytes before it.
    lengths of sorted neighbours tell for all suffixes at once.
 4. Leading bytes that very many different fragments share would fill one partition. The
    strings in such fragments are counted by 128-bit hashes instead, over all tasks.
+
+The sketch grows with the corpus up to a fixed size. Beyond it more fragments are sorted, which
+only costs time.
 """
 
 from __future__ import annotations
@@ -24,12 +27,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.sketch import may_repeat, repeated_cells
+from shoplens.llm.sketch import may_repeat, repeated_cells, sized_cells
 from shoplens.llm.words import mixed, sliding_minimum
+from shoplens.sources.snapshots import ensure_checkpoint_dir
 
 _BASE = 0x9E3779B97F4A7C15
 # Positions have 24 bits in the sort key of marks; longer texts are read in overlapping parts.
@@ -144,7 +150,7 @@ def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
 
 
 def _counted_repeats(fragments: DataFrame, length: int) -> DataFrame:
-    """``(fragment, runs)`` for ``fragments`` with strings of ``length`` bytes that occur more than once among them."""
+    """``(fragment, copies, runs)`` for ``fragments`` with strings of ``length`` bytes that occur more than once among them."""
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -164,20 +170,54 @@ def _counted_repeats(fragments: DataFrame, length: int) -> DataFrame:
 
     found = fragments.select("fragment", "copies", "starts", "bytes").mapInPandas(strings, "string binary, fragment binary, start int, copies long")
     repeated = found.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1")
-    hits = found.join(repeated, "string", "left_semi").groupBy("fragment").agg(F.collect_list("start").alias("starts"))
-    return hits.select("fragment", runs("starts").alias("runs"))
+    hits = found.join(repeated, "string", "left_semi").groupBy("fragment").agg(F.max("copies").alias("copies"), F.collect_list("start").alias("starts"))
+    return hits.select("fragment", "copies", runs("starts").alias("runs"))
+
+
+def _common_runs(places: DataFrame, repeats: DataFrame, common: list) -> tuple[DataFrame, DataFrame]:
+    """Runs of the fragments in ``common``, one row per different text, and ``(text_key, start, runs)`` for all others.
+
+    A fragment that a large part of the texts share would make a row for each of them in a join. The few of
+    this kind go to where the places are read instead.
+    """
+    sent = places.sparkSession.sparkContext.broadcast(([row["fragment"] for row in common], [row["runs"] for row in common]))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fragments, runs = sent.value
+        fragments = pa.array(fragments, pa.binary())
+        for batch in batches:
+            held = batch["places"]
+            known = pc.index_in(pc.struct_field(held.flatten(), "fragment"), fragments)
+            at = np.flatnonzero(known.is_valid())
+            starts = pc.struct_field(held.flatten(), "start").to_numpy()[at].tolist()
+            found: dict[int, list[dict]] = {}
+            for text, which, start in zip(pc.list_parent_indices(held).to_numpy()[at].tolist(), known.take(pa.array(at)).to_pylist(), starts):
+                found.setdefault(text, []).extend({"begin": start + begin, "end": start + end} for begin, end in runs[which])
+            keys = batch["text_key"].take(pa.array(list(found), pa.int64()))
+            yield pa.RecordBatch.from_arrays([keys, pa.array(list(found.values()), pa.list_(pa.struct({"begin": pa.int64(), "end": pa.int64()})))], ["text_key", "runs"])
+
+    inside = places.mapInArrow(look_up, "text_key long, runs array<struct<begin:long,end:long>>").distinct()
+    names = F.broadcast(places.sparkSession.createDataFrame([(row["fragment"],) for row in common], "fragment binary"))
+    each = places.select("text_key", F.inline("places")).drop("lead").join(names, "fragment", "left_anti")
+    # Copies of a text have the same fragments at the same places; one of each is enough.
+    return inside, each.distinct().join(repeats, "fragment").select("text_key", "start", "runs")
 
 
-def marked_texts(docs: DataFrame, length: int, lead: int, text_col: str, cells: int, crowd: int) -> DataFrame:
+def marked_texts(docs: DataFrame, length: int, lead: int, text_col: str, cells: int | None, crowd: int, common: int) -> DataFrame:
     """Every row of ``docs`` as ``row`` (without its text), ``text`` (as bytes), and the ``begins`` and ``ends`` of repeats.
 
     Repeats may overlap, are in ascending order, and null where a text has none. At most
-    ``crowd`` fragments with the same leading bytes are sorted together.
+    ``crowd`` fragments with the same leading bytes are sorted together. Fragments with more than
+    one in ``common`` of all places, which are fewer than ``common``, are kept out of joins.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     raw = F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")
     # Rows with equal texts lose the same bytes, so texts rather than ids are followed.
     given = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("row"), raw)
     given = given.withColumn("text_key", F.xxhash64("text", F.crc32("text")))
+    if cells is None:
+        # Of the positions in a string of this length, about two are marked.
+        cells = sized_cells(2 * (given.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (length - lead + 2))
 
     def hashes() -> Callable[[bytes], np.ndarray]:
         marks = Marks(length, lead)
@@ -185,31 +225,57 @@ def marked_texts(docs: DataFrame, length: int, lead: int, text_col: str, cells:
 
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(given, hashes, cells))
 
-    def fragments(batches: Iterator[pd.DataFrame], whole: bool) -> Iterator[pd.DataFrame]:
-        marks, bits = Marks(length, lead), sketch.value
+    def fragments_of(marks: Marks, text: bytes) -> Iterator[tuple[bytes, int, int, int, int]]:
+        """Digest, leading bytes' hash, begin, mark and last start of each fragment that may have a repeat."""
+        mark, first, last, value = marks.of(text)
+        some = may_repeat(value, sketch.value, cells)
+        for m, a, b, leading in zip(mark[some].tolist(), first[some].tolist(), last[some].tolist(), value[some].view(np.int64).tolist()):
+            yield xxhash.xxh3_128_digest(text[a : b + length], m - a), leading, a, m, b
+
+    def places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = Marks(length, lead)
+
+        def packed(keys: list[int], ends: list[int], rows: list[tuple]) -> pa.RecordBatch:
+            digests, leads, starts = zip(*rows)
+            columns = {"fragment": pa.array(digests, pa.binary()), "lead": pa.array(leads, pa.int64()), "start": pa.array(starts, pa.int64())}
+            places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(list(columns.values()), list(columns)))
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), places], ["text_key", "places"])
+
+        for batch in batches:
+            keys, ends, rows = [], [0], []
+            for text_key, text in zip(batch["text_key"].to_pylist(), batch["text"]):
+                rows += [found[:3] for found in fragments_of(marks, text.as_py())]
+                if len(rows) > ends[-1]:
+                    keys.append(text_key)
+                    ends.append(len(rows))
+                if len(rows) > 20_000:
+                    yield packed(keys, ends, rows)
+                    keys, ends, rows = [], [0], []
+            if rows:
+                yield packed(keys, ends, rows)
+
+    def contents_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marks = Marks(length, lead)
         for batch in batches:
             rows = []
-            for text_key, text in zip(batch["text_key"], batch["text"]):
-                mark, first, last, value = marks.of(text)
-                some = may_repeat(value, bits, cells)
-                leads = value[some].view(np.int64).tolist()
-                for m, a, b, leading in zip(mark[some].tolist(), first[some].tolist(), last[some].tolist(), leads):
-                    part = text[a : b + length]
-                    key = xxhash.xxh3_128_digest(part, m - a)
-                    rows.append((key, leading, m - a, b - a + 1, part) if whole else (key, leading, text_key, a))
+            for text in batch["text"]:
+                rows += [(digest, leading, m - a, b - a + 1, text[a : b + length]) for digest, leading, a, m, b in fragments_of(marks, text)]
                 if len(rows) > 20_000:
                     yield pd.DataFrame(rows)
                     rows = []
             if rows:
                 yield pd.DataFrame(rows)
 
-    where = given.select("text_key", "text").mapInPandas(lambda b: fragments(b, False), "fragment binary, lead long, text_key long, start long")
-    what = given.select("text_key", "text").mapInPandas(lambda b: fragments(b, True), "fragment binary, lead long, mark int, starts int, bytes binary")
+    # One row per text, stored: read for crowds, for common fragments and for all others.
+    places = given.select("text_key", "text").mapInArrow(places_of, "text_key long, places array<struct<fragment:binary,lead:long,start:long>>")
+    places = places.checkpoint(eager=True)
+    what = given.select("text").mapInPandas(contents_of, "fragment binary, lead long, mark int, starts int, bytes binary")
     # One row for each different fragment, combined before the shuffle.
     different = what.groupBy("fragment").agg(F.count("*").alias("copies"), F.first(F.struct("lead", "mark", "starts", "bytes")).alias("f"))
     different = different.select("fragment", "copies", "f.*")
     # Each of them stands for more than ``crowd`` fragments, so they are few.
-    crowded = where.select("fragment", "lead").distinct().groupBy("lead").count().where(F.col("count") > crowd).select("lead").collect()
+    leads = places.select(F.inline("places")).select("fragment", "lead").distinct().groupBy("lead").count()
+    crowded = leads.where(F.col("count") > crowd).select("lead").collect()
     crowded = F.broadcast(docs.sparkSession.createDataFrame(crowded, "lead long")) if crowded else None
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -222,22 +288,23 @@ def marked_texts(docs: DataFrame, length: int, lead: int, text_col: str, cells:
             [{"begin": a, "end": b} for a, b in _runs(np.arange(n) if copies > 1 else np.flatnonzero(hit), length)]
             for copies, n, hit in zip(rows["copies"], starts, found)
         ]
-        yield pd.DataFrame({"fragment": rows["fragment"].to_numpy(), "runs": runs})
+        yield pd.DataFrame({"fragment": rows["fragment"].to_numpy(), "copies": rows["copies"].to_numpy(), "runs": runs})
 
     sortable = different.join(crowded, "lead", "left_anti") if crowded is not None else different
     sortable = sortable.withColumn("leading", F.expr(f"substring(bytes, mark + 1, {lead})"))
     ranged = sortable.repartitionByRange("leading").drop("leading", "lead")
-    repeats = ranged.mapInPandas(sort, "fragment binary, runs array<struct<begin:int,end:int>>").where(F.size("runs") > 0)
+    repeats = ranged.mapInPandas(sort, "fragment binary, copies long, runs array<struct<begin:int,end:int>>").where(F.size("runs") > 0)
     if crowded is not None:
         repeats = repeats.unionByName(_counted_repeats(different.join(crowded, "lead", "left_semi"), length))
-    # Copies of a text have the same fragments at the same places; one of each is enough.
-    shifted = lambda end: F.transform("runs", lambda run: run[end] + F.col("start"))
+    repeats = repeats.checkpoint(eager=True)
+    total = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    frequent = repeats.where(F.col("copies") * common > total).select("fragment", "runs").collect()
+    inside, others = _common_runs(places, repeats.drop("copies"), frequent)
+    shifted = F.transform("runs", lambda run: F.struct((run["begin"] + F.col("start")).alias("begin"), (run["end"] + F.col("start")).alias("end")))
     removed = (
-        where.drop("lead")
-        .distinct()
-        .join(repeats, "fragment")
+        inside.unionByName(others.select("text_key", shifted.alias("runs")))
         .groupBy("text_key")
-        .agg(F.sort_array(F.flatten(F.collect_list(F.arrays_zip(shifted("begin").alias("begin"), shifted("end").alias("end"))))).alias("runs"))
+        .agg(F.sort_array(F.flatten(F.collect_list("runs"))).alias("runs"))
         .select("text_key", F.col("runs.begin").alias("begins"), F.col("runs.end").alias("ends"))
     )
     return given.join(removed, "text_key", "left").drop("text_key")
@@ -260,8 +327,9 @@ def drop_repeated_bytes(
     lead: int = 100,
     text_col: str = "text",
     id_col: str = "doc_id",
-    cells: int = 1 << 26,
+    cells: int | None = None,
     crowd: int = 50_000,
+    common: int = 10_000,
 ) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of ``docs``.
 
@@ -277,12 +345,18 @@ def drop_repeated_bytes(
         rows = [(size, size - len(kept), spans, kept) for size, spans, kept in found]
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    marked = marked_texts(docs, length, lead, text_col, cells, crowd)
+    marked = marked_texts(docs, length, lead, text_col, cells, crowd, common)
     return marked.select(F.col("row")[id_col].alias("doc_id"), cut("text", "begins", "ends").alias("_cut")).select("doc_id", "_cut.*")
 
 
 def without_repeated_bytes(
-    docs: DataFrame, length: int = 400, lead: int = 100, text_col: str = "text", cells: int = 1 << 26, crowd: int = 50_000
+    docs: DataFrame,
+    length: int = 400,
+    lead: int = 100,
+    text_col: str = "text",
+    cells: int | None = None,
+    crowd: int = 50_000,
+    common: int = 10_000,
 ) -> DataFrame:
     """``docs`` with the same columns and rows, its texts without what :func:`drop_repeated_bytes` removes.
 
@@ -294,4 +368,4 @@ def without_repeated_bytes(
         return pd.Series([_cut(t, a, b)[1].decode("utf-8", "ignore") for t, a, b in zip(texts, begins, ends)], dtype=object)
 
     text = cut("text", "begins", "ends").alias(text_col)
-    return marked_texts(docs, length, lead, text_col, cells, crowd).select(*[text if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
+    return marked_texts(docs, length, lead, text_col, cells, crowd, common).select(*[text if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -1,8 +1,8 @@
 """Count-min sketches that tell which hashed values of a corpus may occur twice.
 
 Every partition counts into a sketch of its own and the sketches are added up, cell by
-cell, in blocks that Spark spreads over tasks. Counts stop at two. The merged bits
-have a fixed size whatever the corpus, so they can be sent to every task.
+cell, in blocks that Spark spreads over tasks. Counts stop at two. The size of the merged
+bits is bounded whatever the corpus, so they can be sent to every task.
 """
 
 from __future__ import annotations
@@ -17,6 +17,13 @@ from shoplens.llm.words import mixed
 
 BLOCK = 1 << 20
 ROWS = 2
+# With two rows, 256 MB of bits.
+MOST_CELLS = 1 << 30
+
+
+def sized_cells(values: int) -> int:
+    """Cells per row for a corpus with so many values: at least eight for each, up to a bound."""
+    return min(max(BLOCK, 1 << (8 * values).bit_length()), MOST_CELLS)
 
 
 def _cells(values: np.ndarray, cells: int) -> list[np.ndarray]:
@@ -60,7 +67,7 @@ def repeated_cells(texts: DataFrame, prepare: Callable[[], Callable[[bytes], np.
     partial = texts.select("text").mapInPandas(count, "row int, block int, seen binary, twice binary")
     merged = partial.repartition("row", "block").mapInPandas(add, "row int, block int, bits binary")
     bits = np.zeros((ROWS, -(-cells // BLOCK) * BLOCK // 8), np.uint8)
-    # The sketch has a fixed size, whatever the corpus.
+    # At most MOST_CELLS bits a row, whatever the corpus.
     for found in merged.toLocalIterator():
         start = found["block"] * BLOCK // 8
         bits[found["row"], start : start + BLOCK // 8] = np.frombuffer(found["bits"], np.uint8)
