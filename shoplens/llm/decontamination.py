@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.sources.snapshots import ensure_checkpoint_dir
+
 STEP = 16
 PASSAGE = 2 * STEP
 SKETCH_ROWS = 512
@@ -86,38 +88,47 @@ def _groups(items: Iterator[Item], passages: int) -> Iterator[list[Item]]:
 
 @dataclass
 class Space:
-    """Latent space of one group of benchmark items; ``axes`` has each term's weighted place in it.
+    """Latent space of one group of benchmark items; ``axes`` has each of its terms' weighted place in it.
 
-    ``shares`` says how much of each benchmark passage a term makes up; its last row is for other words.
+    ``local`` turns the ids of a text's words into rows of ``axes``; other words have -1. ``shares`` says how
+    much of each benchmark passage a term makes up; its last row is for other words.
     """
 
-    terms: dict[bytes, int]
+    local: np.ndarray
     axes: np.ndarray
     passages: np.ndarray
     shares: np.ndarray
     owners: list[int]
 
 
-def _term_ids(words: list[bytes], terms: dict[bytes, int]) -> np.ndarray:
-    return np.fromiter(map(terms.get, words, repeat(-1)), np.int64, len(words))
+def _word_ids(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
+    """``(doc_id, ids)``: each text's words as 32-bit ids of ``terms``, -1 for other words."""
+    sent = docs.sparkSession.sparkContext.broadcast(terms)
 
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        find = sent.value.get
+        for batch in batches:
+            ids = [np.fromiter(map(find, plain_words(text), repeat(-1)), np.int32).tobytes() for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids})
 
-def _sketch(docs: DataFrame, terms: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, int]:
-    """Signed sums of all passages' term counts, the terms' passage counts, and the number of passages."""
-    size = len(terms)
-    sent = docs.sparkSession.sparkContext.broadcast(terms)
+    return docs.mapInPandas(look_up, "doc_id string, ids binary")
+
+
+def _sketch(coded: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Signed sums of all passages' term counts, the passage counts of the ``size`` terms, and the number of passages."""
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, total = sent.value, np.zeros((SKETCH_ROWS + 2, size), np.float32)
+        total = np.zeros((SKETCH_ROWS + 2, size), np.float32)
         for batch in batches:
-            cells, lines = [], 0
-            for text in batch["text"]:
-                ids = _term_ids(plain_words(text), known)
+            cells, lines = [np.empty(0, np.int64)], 0
+            for raw in batch["ids"]:
+                ids = np.frombuffer(raw, np.int32)
                 at = np.flatnonzero(ids >= 0)
                 cells.append((at // PASSAGE + lines) * size + ids[at])
                 lines += -(-len(ids) // PASSAGE)
             if lines:
-                passage, term = np.divmod(np.unique(np.concatenate(cells)), size)
+                cells = np.sort(np.concatenate(cells))
+                passage, term = np.divmod(cells[np.diff(cells, prepend=-1) > 0], size)
                 total[SKETCH_ROWS] += np.bincount(term, minlength=size)
                 total[SKETCH_ROWS + 1, 0] += lines
                 # A fixed seed gives the same rows and signs when a task runs again.
@@ -134,7 +145,7 @@ def _sketch(docs: DataFrame, terms: dict[bytes, int]) -> tuple[np.ndarray, np.nd
         for row, values in sums.items():
             yield pd.DataFrame({"row": [row], "values": [values.tobytes()]})
 
-    rows = docs.select("text").mapInPandas(add_up, "row int, values binary").repartition("row")
+    rows = coded.select("ids").mapInPandas(add_up, "row int, values binary").repartition("row")
     total = np.zeros((SKETCH_ROWS + 2, size))
     # As many rows as the sketch has, whatever the corpus.
     for found in rows.mapInPandas(merge, "row int, values binary").collect():
@@ -142,26 +153,28 @@ def _sketch(docs: DataFrame, terms: dict[bytes, int]) -> tuple[np.ndarray, np.nd
     return total[:SKETCH_ROWS], total[SKETCH_ROWS], int(total[SKETCH_ROWS + 1, 0])
 
 
-def latent_space(docs: DataFrame, items: list[Item], rank: int) -> Space:
-    terms = {w: i for i, w in enumerate(sorted({w for item in items for w in item.words}))}
-    sketch, passages_with, count = _sketch(docs, terms)
-    weights = np.log((count + 1) / (passages_with + 1)) + 0.01
+def latent_space(items: list[Item], terms: dict[bytes, int], sketch: np.ndarray, passages_with: np.ndarray, count: int, rank: int) -> Space:
+    """The space of ``items``, from the columns of the corpus' sketch that belong to their words."""
+    own = np.array(sorted({terms[w] for item in items for w in item.words}))
+    local = np.full(len(terms) + 1, -1)
+    local[own] = np.arange(len(own))
+    weights = np.log((count + 1) / (passages_with[own] + 1)) + 0.01
     rows, owners = [], []
     for number, item in enumerate(items):
         for start in _passage_starts(item):
-            inside = [terms[w] for w in item.words[start : start + PASSAGE]]
-            rows.append(np.bincount(inside, minlength=len(terms)) * weights)
+            inside = local[[terms[w] for w in item.words[start : start + PASSAGE]]]
+            rows.append(np.bincount(inside, minlength=len(own)) * weights)
             owners.append(number)
     wanted = np.array(rows)
     lengths = np.linalg.norm(wanted, axis=1)
-    weighted = sketch * weights
+    weighted = sketch[:, own] * weights
     scale = np.linalg.norm(weighted, 2) or 1.0
     _, _, axes = np.linalg.svd(np.vstack([weighted / scale, wanted / lengths[:, None]]), full_matrices=False)
     axes = axes[:rank].T
     latent = wanted @ axes
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
     shares = np.vstack([(wanted**2 / (lengths**2)[:, None]).T, np.zeros(len(rows))])
-    return Space(terms, (axes * weights[:, None]).astype(np.float32), latent.astype(np.float32), shares, owners)
+    return Space(local, (axes * weights[:, None]).astype(np.float32), latent.astype(np.float32), shares.astype(np.float32), owners)
 
 
 def _candidates(ids: np.ndarray, space: Space, cosine: float) -> set[tuple[int, int]]:
@@ -172,7 +185,8 @@ def _candidates(ids: np.ndarray, space: Space, cosine: float) -> set[tuple[int,
         at = np.flatnonzero(part >= 0)
         if not len(at):
             continue
-        steps, first = np.unique(at // STEP, return_index=True)
+        first = np.flatnonzero(np.diff(at // STEP, prepend=-1))
+        steps = at[first] // STEP
         halves = np.zeros((len(part) // STEP + 2, space.axes.shape[1]), np.float32)
         halves[steps] = np.add.reduceat(space.axes[part[at]], first)
         passages = halves[:-1] + halves[1:]
@@ -195,44 +209,56 @@ def benchmark_matches(
     cosine: float = 0.4,
     covered: float = 0.6,
     rank: int = 128,
-    passages_per_pass: int = 250,
+    passages_per_group: int = 250,
+    passages_per_read: int = 2500,
 ) -> DataFrame:
     """``(doc_id, item_id, common_share, answer_share)`` for each document that holds a benchmark item.
 
     The shares say how much of the item and of its answer the document has, in order; both
     reach ``covered``. Each document and item appear once. Items without an id or a word match
     nothing, nor do null and empty texts. Rows that repeat an id count as one document, and
-    a row without an id can be reported with a null id. The benchmark is read in groups of
-    ``passages_per_pass`` passages: with many more than ``rank``, short reworded items are missed.
+    a row without an id can be reported with a null id. The benchmark is searched in groups of
+    ``passages_per_group`` passages: with many more than ``rank``, short reworded items are missed. All
+    groups together read the texts once for every ``passages_per_read`` passages, which bounds what tasks hold.
     """
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     schema = "doc_id long, item_id long, common_share double, answer_share double"
     given = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     usable = benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull()).select(item_col, item_text_col).distinct()
     rows = (Item.of(*row) for row in usable.orderBy(item_col, item_text_col).toLocalIterator())
     result = spark.createDataFrame([], schema)
-    for items in _groups(rows, passages_per_pass):
-        sent = spark.sparkContext.broadcast((latent_space(given, items, rank), items))
-        result = result.unionByName(given.mapInPandas(_search(sent, cosine, covered), schema))
+    for items in _groups(rows, passages_per_read):
+        terms = {w: i for i, w in enumerate(sorted({w for item in items for w in item.words}))}
+        # Stored, as the search needs the same ids as the sketch.
+        coded = _word_ids(given, terms).checkpoint(eager=True)
+        sketch = _sketch(coded, len(terms))
+        groups = []
+        for group in _groups(iter(items), passages_per_group):
+            ids = [(item.item_id, [terms[w] for w in item.words], [terms[w] for w in item.answer]) for item in group]
+            groups.append((latent_space(group, terms, *sketch, rank), ids))
+        result = result.unionByName(coded.mapInPandas(_search(spark.sparkContext.broadcast(groups), cosine, covered), schema))
     return result.groupBy("doc_id", "item_id").agg(F.max("common_share").alias("common_share"), F.max("answer_share").alias("answer_share"))
 
 
 def _search(sent, cosine: float, covered: float):
+    def matches(ids: np.ndarray, space: Space, items: list[tuple[int, list[int], list[int]]]) -> Iterator[tuple[int, float, float]]:
+        best: dict[int, tuple[float, float]] = {}
+        for step, number in sorted(_candidates(space.local[ids], space, cosine)):
+            (_, words, answer), at = items[number], step * STEP
+            near = ids[max(at - len(words), 0) : at + PASSAGE + len(words)].tolist()
+            # No common subsequence is longer than the number of the item's words that are there at all.
+            if sum(map(set(near).__contains__, words)) / len(words) < covered:
+                continue
+            shares = common_subsequence(words, near) / len(words), common_subsequence(answer, near) / len(answer)
+            if min(shares) >= covered:
+                best[number] = max(best.get(number, (0.0, 0.0)), shares)
+        return ((items[number][0], *shares) for number, shares in best.items())
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        space, items = sent.value
         for batch in batches:
-            found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = plain_words(text)
-                best: dict[int, tuple[float, float]] = {}
-                for step, number in sorted(_candidates(_term_ids(words, space.terms), space, cosine)):
-                    item, at = items[number], step * STEP
-                    near = words[max(at - len(item.words), 0) : at + PASSAGE + len(item.words)]
-                    common = common_subsequence(item.words, near) / len(item.words)
-                    answer = common_subsequence(item.answer, near) / len(item.answer)
-                    if min(common, answer) >= covered:
-                        best[number] = max(best.get(number, (0.0, 0.0)), (common, answer))
-                found += [(doc_id, items[number].item_id, *shares) for number, shares in best.items()]
+            texts = [(doc_id, np.frombuffer(raw, np.int32)) for doc_id, raw in zip(batch["doc_id"], batch["ids"])]
+            found = [(doc_id, *match) for doc_id, ids in texts for group in sent.value for match in matches(ids, *group)]
             frame = pd.DataFrame(found, columns=["doc_id", "item_id", "common_share", "answer_share"])
             yield frame.astype({"doc_id": "Int64"})
 
