@@ -30,3 +30,23 @@ def test_similar_sets(spark, percent):
     given = spark.createDataFrame([(i, list(members)) for i, members in sets.items()] + [(900, []), (901, [])], "id long, members array<long>")
     found = [tuple(r) for r in similar_sets(given, "id", "members", percent).collect()]
     assert len(want) > 20 and sorted(found) == sorted(want)
+
+
+def test_sets_of_all_sizes_meet(spark):
+    draw = random.Random(1)
+    sets = {}
+    for size in [*range(1, 40), 60, 61, 75, 76, 100, 125]:
+        for _ in range(3):
+            base = draw.sample(range(400), size)
+            sets |= {len(sets) + i: {*base[: len(base) - i * size // 10], *range(1000, 1000 + i * size // 20)} for i in range(3)}
+    want = {(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) * 100 >= len(sets[a] | sets[b]) * 80}
+    found = similar_sets(spark.createDataFrame([(i, list(members)) for i, members in sets.items()], "id long, members array<long>"), "id", "members")
+    assert len(want) > 100 and sorted(tuple(r) for r in found.collect()) == sorted(want)
+
+
+def test_only_similar_sets_leave_the_join(spark):
+    """Pairs that merely have a frequent member in common are far more than the similar ones, so they must not be shuffled."""
+    given = spark.createDataFrame([(i, [i, i + 1, 99]) for i in range(20)], "id long, members array<long>")
+    plan = similar_sets(given, "id", "members")._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert len(joins) == 1 and "array_intersect" in joins[0]
