@@ -36,9 +36,14 @@ def ledger_data_tests(ledger: DataFrame, purchase_lines: DataFrame) -> DataFrame
     )
 
 
-def ledger_duplicate_ids(ledger: DataFrame) -> DataFrame:
-    """Ledger ids on more than one row, with the row count."""
-    return check_unique(ledger, "id").select("id", "rows")
+def ledger_duplicate_ids(ledger: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Ledger ids on more than one row, with the row count.
+
+    Nearly all ids differ, so counting them before they are dealt out saves nothing and takes memory for
+    each. ``tasks`` deals them out first, to so many tasks.
+    """
+    ids = ledger.select("id")
+    return check_unique(ids.repartition(tasks, "id") if tasks else ids, "id").select("id", "rows")
 
 
 def monthly_ledger_sales(ledger: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shoplens import jobs
 from shoplens.functions.numbers import parse_number
 from shoplens.functions.text import canonical_name, canonical_url, has_discount_keyword, name_is_keyword
 from shoplens.operators.lookups import age_band_join
@@ -147,3 +148,9 @@ def test_recommended_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(big["spark.sql.shuffle.partitions"]) == 524_288
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_duplicate_ids_are_dealt_out_before_they_are_counted(spark, sf001):
+    """A task that counts ids where it reads them holds every id it meets, as nearly all differ."""
+    plan = _explained(jobs.ledger_duplicate_ids(spark, sf001), "simple")
+    assert plan.index("partial_count") < plan.index("REPARTITION_BY_NUM")
