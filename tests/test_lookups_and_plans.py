@@ -154,3 +154,13 @@ def test_duplicate_ids_are_dealt_out_before_they_are_counted(spark, sf001):
     """A task that counts ids where it reads them holds every id it meets, as nearly all differ."""
     plan = _explained(jobs.ledger_duplicate_ids(spark, sf001), "simple")
     assert plan.index("partial_count") < plan.index("REPARTITION_BY_NUM")
+
+
+@pytest.mark.parametrize("report", ["category_sales"])
+def test_reports_do_not_sort_the_lines_of_a_hot_product(spark, sf001, report):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert "ShuffledHashJoin [item_id" in _explained(getattr(jobs, report)(spark, sf001), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
