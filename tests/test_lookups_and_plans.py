@@ -156,7 +156,7 @@ def test_duplicate_ids_are_dealt_out_before_they_are_counted(spark, sf001):
     assert plan.index("partial_count") < plan.index("REPARTITION_BY_NUM")
 
 
-@pytest.mark.parametrize("report", ["category_sales"])
+@pytest.mark.parametrize("report", ["category_sales", "price_elasticity"])
 def test_reports_do_not_sort_the_lines_of_a_hot_product(spark, sf001, report):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
