@@ -14,6 +14,7 @@ from shoplens import jobs
 from shoplens.functions.numbers import parse_number
 from shoplens.functions.text import canonical_name, canonical_url, has_discount_keyword, name_is_keyword
 from shoplens.operators.lookups import age_band_join
+from shoplens.operators.pairs import pairs_together
 from shoplens.plans import ledger, reports
 from shoplens.sources.lookups import age_bands, age_bands_from_csv, load_lookup_csv
 from shoplens.sources.tables import SourceTables
@@ -164,3 +165,13 @@ def test_reports_do_not_sort_the_lines_of_a_hot_product(spark, sf001, report):
         assert "ShuffledHashJoin [item_id" in _explained(getattr(jobs, report)(spark, sf001), "simple")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_pairs_do_not_sort_the_members_of_a_hot_item(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    members = spark.range(100).select((F.col("id") / 2).cast("long").alias("g"), (F.col("id") % 2).alias("i"))
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert "ShuffledHashJoin [_item" in _explained(pairs_together(members, "g", "i"), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
