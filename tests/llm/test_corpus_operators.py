@@ -56,6 +56,12 @@ def test_repeated_windows(docs, rows, empty):
     assert repeated_windows.drop_repeated_windows(empty, width, cells=1 << 20).count() == 0
 
 
+def test_windows_are_shuffled_once(docs):
+    # Texts, windows, and the windows that each document has first: places of windows stay in their text.
+    plan = repeated_windows.drop_repeated_windows(docs.repartition(4), 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("mapInPandas") + plan.count("MapInPandas") == 1 and plan.count("Join") == 1
+
+
 def test_repeated_bytes(docs, rows, empty):
     length, want = 40, Counter()
     texts = [(i, (t or "").encode()) for i, t in rows]
