@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplens.llm import additive, bpe, decision_list, decontamination, matrices, packing
-from shoplens.llm import repeated_bytes, repeated_windows, simhash, text_scores, token_counts
+from shoplens.llm import repeated_bytes, repeated_windows, simhash, text_scores, token_counts, word_mixing
 
 SCHEMA = "doc_id long, text string, bits string, row string"
 
@@ -166,6 +166,30 @@ def test_text_scores(docs, rows, empty):
         assert np.allclose(scores(text_scores.score_texts(docs, "doc_id % 3 != 0", frequent=frequent).collect()), scores(found), atol=1e-4)
 
 
+def test_text_scores_follow_the_words_before(spark):
+    draw = np.random.default_rng(3)
+    pairs = [("red", "apple"), ("green", "pear"), ("blue", "plum"), ("black", "cherry")]
+    texts = [" ".join(w for k in draw.integers(0, 4, 30) for w in pairs[k]) for _ in range(40)]
+    # Two new texts with the same words, none repeated; only one has them in the order of the others.
+    texts += ["red apple green pear blue plum", "red pear green plum blue apple"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    same, mixed_up = text_scores.score_texts(docs, "doc_id < 40").where("doc_id >= 40").orderBy("doc_id").collect()
+    assert same.score > mixed_up.score + 1
+
+
+def test_chances_of_all_next_words_add_up_to_one():
+    draw = np.random.default_rng(2)
+    texts = [draw.integers(1, 9, 200).astype(np.uint64) for _ in range(5)]
+    codes = word_mixing.WordCodes.of(np.arange(1, 8, dtype=np.uint64), np.full(7, 125), 125)
+    counts = np.zeros((2, 1 << 12, 2), np.float32)
+    word_mixing.count_bits(codes, texts, counts)
+    model = word_mixing.NextWords(codes, word_mixing.log_odds(counts))
+    for t in (0, 1, 31, 32, 100):
+        # Every word that could come next, in place of the one that does; 8 stands for all without a code.
+        total = sum(10 ** float(model.log10([np.r_[texts[0][:t], np.uint64(word)]])[0][-1]) for word in range(1, 9))
+        assert np.isclose(total, 1, atol=1e-3)
+
+
 def test_chances_from_the_text_so_far():
     draw = np.random.default_rng(1)
     words = draw.integers(1, 6, 300).astype(np.uint64)
